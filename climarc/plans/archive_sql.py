@@ -149,8 +149,7 @@ QUALIFY row_number() OVER (PARTITION BY station_id, year, month, element
 
 DAILY_OBSERVATIONS_SQL = "WITH" + RECORD_DAYS + r""",
 latest AS (
-  SELECT file, batch_id, line_no, station_id, year, month, element FROM rday
-  GROUP BY ALL
+  SELECT file, batch_id, line_no, station_id, year, month, element FROM rec
   QUALIFY row_number() OVER (PARTITION BY station_id, year, month, element
                              ORDER BY modified_at DESC, batch_id DESC, line_no DESC, file DESC) = 1
 )

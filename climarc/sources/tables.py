@@ -104,3 +104,26 @@ def check_key(df: DataFrame, key: Sequence[str], what: str) -> None:
     dup = df.groupBy(*cols).count().where(F.col("count") > 1).limit(1).count()
     if dup:
         raise ValueError(f"{what}: repeated key {cols}")
+
+
+def append_rows(store: TableStore, name: str, df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Append ``df`` to the stored table ``name`` and return the stored rows.
+
+    The whole load is refused before anything is written when a column is
+    null, a key repeats inside the load, or a key is already stored -- with
+    one exception that makes a retried load safe: if every row of the load
+    is already stored unchanged, nothing is written and the stored rows are
+    returned."""
+    nulls = df.where(F.greatest(*[F.col(c).isNull() for c in df.columns])).limit(1).count()
+    if nulls:
+        raise ValueError(f"{name}: refusing to append rows with nulls")
+    if df.groupBy(*key).count().where("count > 1").limit(1).count():
+        raise ValueError(f"{name}: refusing to append repeated keys")
+    if not store.exists(name):
+        return store.write(name, df, order_by=list(key))
+    stored = store.read(name)
+    if df.join(stored, list(key), "left_semi").limit(1).count():
+        if df.exceptAll(stored).limit(1).count() == 0:
+            return stored
+        raise ValueError(f"{name}: refusing to append, a key is already stored")
+    return store.write(name, stored.unionByName(df), order_by=list(key))
