@@ -67,6 +67,27 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self.snapshots(name))
 
+    def _committed(self, name: str, prefix: str) -> list[str]:
+        fs, table = _hadoop_fs(self.spark, self.path(name))
+        if not fs.exists(table):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        out = []
+        for status in fs.listStatus(table):
+            p = status.getPath()
+            if status.isDirectory() and p.getName().startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
+                out.append(p.toString())
+        return sorted(out)
+
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add ``df`` as a new committed segment of the log table ``name``."""
+        df.write.mode("errorifexists").parquet(f"{self.path(name)}/s{time.time_ns():020d}")
+
+    def read_log(self, name: str) -> DataFrame | None:
+        """All committed segments of the log table ``name`` (None if none)."""
+        segments = self._committed(name, "s")
+        return self.spark.read.parquet(*segments) if segments else None
+
     def read(self, name: str) -> DataFrame:
         snaps = self.snapshots(name)
         if not snaps:
