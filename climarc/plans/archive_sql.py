@@ -101,15 +101,17 @@ WITH src AS (
   SELECT file, batch_id, line_no, line,
          CASE WHEN suffix(line, chr(13)) THEN substr(line, 1, length(line) - 1) ELSE line END AS body
   FROM dly_lines
+), checked AS (
+  SELECT file, batch_id, line_no, line,
+         CASE WHEN length(body) < 21 THEN 'shorter than the 21-character header'
+              WHEN strpos(substr(body, 1, 11), ' ') > 0 THEN 'space in station id'
+              WHEN NOT regexp_full_match(substr(body, 12, 6), '[0-9]{6}') THEN 'year or month not digits'
+              WHEN NOT (TRY_CAST(substr(body, 16, 2) AS INTEGER) BETWEEN 1 AND 12) THEN 'month outside 1-12'
+              WHEN strpos(substr(body, 18, 4), ' ') > 0 THEN 'space in element' END AS reason
+  FROM src
+  WHERE NOT regexp_full_match(body, ' *')
 )
-SELECT file, batch_id, line_no, line
-FROM src
-WHERE NOT regexp_full_match(body, ' *')
-  AND NOT (length(body) >= 21
-    AND strpos(substr(body, 1, 11), ' ') = 0
-    AND regexp_full_match(substr(body, 12, 6), '[0-9]{6}')
-    AND TRY_CAST(substr(body, 16, 2) AS INTEGER) BETWEEN 1 AND 12
-    AND strpos(substr(body, 18, 4), ' ') = 0)"""
+SELECT * FROM checked WHERE reason IS NOT NULL"""
 
 MONTHLY_STATS_SQL = "WITH" + LATEST_VALUES + r"""
 SELECT station_id, year, month, element, m10 / 10 AS value, CAST(n AS INTEGER) AS n_days
@@ -147,13 +149,17 @@ FROM lines
 QUALIFY row_number() OVER (PARTITION BY station_id, year, month, element
                            ORDER BY modified_at DESC, batch_id DESC, line_no DESC, file DESC) = 1"""
 
-DAILY_OBSERVATIONS_SQL = "WITH" + RECORD_DAYS + r""",
+DAILY = RECORD_DAYS + r""",
 latest AS (
   SELECT file, batch_id, line_no, station_id, year, month, element FROM rec
   QUALIFY row_number() OVER (PARTITION BY station_id, year, month, element
                              ORDER BY modified_at DESC, batch_id DESC, line_no DESC, file DESC) = 1
-)
-SELECT r.station_id, make_date(r.year, r.month, r.d) AS obs_date, r.element, r.v AS value,
-       r.mflag, r.qflag, r.sflag
-FROM rday r JOIN latest l USING (file, batch_id, line_no, station_id, year, month, element)
-WHERE r.v IS NOT NULL AND r.year >= 1 AND r.d <= day(last_day(make_date(r.year, r.month, 1)))"""
+),
+daily AS (
+  SELECT r.station_id, make_date(r.year, r.month, r.d) AS obs_date, r.element, r.v AS value,
+         r.mflag, r.qflag, r.sflag
+  FROM rday r JOIN latest l USING (file, batch_id, line_no, station_id, year, month, element)
+  WHERE r.v IS NOT NULL AND r.year >= 1 AND r.d <= day(last_day(make_date(r.year, r.month, 1)))
+)"""
+
+DAILY_OBSERVATIONS_SQL = "WITH" + DAILY + " SELECT * FROM daily"
