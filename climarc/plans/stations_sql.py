@@ -133,3 +133,49 @@ NEAREST_STATION_SQL = "WITH" + STATIONS + r"""
 )
 SELECT station_id, neighbor_id, distance_km FROM d
 QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY distance_km, neighbor_id) = 1"""
+
+_NATIONAL = "WITH" + RECORD_VALUES + ", sy AS (" + STATION_YEAR_WIDE.format(source="rval") + r"""),
+nat AS (
+  SELECT year, max(tmax) AS tmax, min(tmin) AS tmin,
+         CAST(round_even(sum(CAST(round_even(tavg * 10, 0) AS BIGINT))::DOUBLE / nullif(count(tavg), 0), 0) AS BIGINT) / 10 AS tavg,
+         CAST(round_even(sum(CAST(round_even(prcp * 10, 0) AS BIGINT))::DOUBLE / nullif(count(prcp), 0), 0) AS BIGINT) / 10 AS prcp
+  FROM sy WHERE starts_with(station_id, 'XQ') GROUP BY year
+)"""
+
+TEMPERATURE_TREND_SQL = _NATIONAL + r"""
+, r AS (SELECT year, CASE WHEN tmax BETWEEN -60 AND 60 THEN tmax END AS tmax, tmin, tavg FROM nat WHERE year BETWEEN 1951 AND 2018)
+SELECT year,
+       CASE WHEN tmax IS NULL AND lag(tmax) OVER w IS NOT NULL AND lead(tmax) OVER w IS NOT NULL
+            THEN (lag(tmax) OVER w + lead(tmax) OVER w) / 2 ELSE tmax END AS tmax,
+       tmin, tavg
+FROM r WINDOW w AS (ORDER BY year)"""
+
+PRECIPITATION_TREND_SQL = _NATIONAL + r"""
+SELECT year, CAST(round_even(prcp * 10, 0) AS BIGINT) * 365 / 10 AS prcp_mm FROM nat WHERE year BETWEEN 1951 AND 2018"""
+
+NATIONAL_MOVING_AVERAGE_SQL = _NATIONAL + r"""
+SELECT year, tavg, avg(tavg) OVER w AS tavg_5y, CAST(count(tavg) OVER w AS INTEGER) AS n_years
+FROM nat WINDOW w AS (ORDER BY year RANGE BETWEEN 4 PRECEDING AND CURRENT ROW)"""
+
+PRECIPITATION_BAND_COUNTS_SQL = "WITH m AS (" + PRECIPITATION_MAP_SQL + r"""),
+b(band, band_label) AS (VALUES (1, '0-300'), (2, '300-600'), (3, '600-1200'), (4, '1200-1600'), (5, '1600-2400'), (6, '2400-3200'), (7, '3200+'))
+SELECT b.band, b.band_label, CAST(count(m.station_id) AS BIGINT) AS n_stations
+FROM b LEFT JOIN m ON m.band = b.band GROUP BY b.band, b.band_label"""
+
+COUNTRY_RECORDS_EXTRACT_SQL = r"""
+SELECT file, batch_id, line_no, line FROM dly_lines WHERE starts_with(file, 'XQ')"""
+
+COUNTRY_YEAR_TABLE_SQL = "WITH" + RECORD_VALUES + ", sy AS (" + STATION_YEAR_WIDE.format(source="rval") + r""")
+SELECT substr(station_id, 1, 2) AS country, c.name AS country_name, year, max(tmax) AS tmax, min(tmin) AS tmin,
+       CAST(round_even(sum(CAST(round_even(tavg * 10, 0) AS BIGINT))::DOUBLE / nullif(count(tavg), 0), 0) AS BIGINT) / 10 AS tavg,
+       CAST(round_even(sum(CAST(round_even(prcp * 10, 0) AS BIGINT))::DOUBLE / nullif(count(prcp), 0), 0) AS BIGINT) / 10 AS prcp,
+       CAST(round_even(sum(CAST(round_even(snwd * 10, 0) AS BIGINT))::DOUBLE / nullif(count(snwd), 0), 0) AS BIGINT) / 10 AS snwd
+FROM sy LEFT JOIN countries c ON c.code = substr(station_id, 1, 2)
+GROUP BY substr(station_id, 1, 2), c.name, year"""
+
+FEED_STREAM_INGEST_SQL = "WITH" + FEED + r"""
+, ontime AS (SELECT * FROM valid WHERE NOT (timezone('UTC', received_at) > CAST(obs_date + 8 AS TIMESTAMP)))
+SELECT station_id, obs_date, element, value, mflag, qflag, sflag, msg_id, timezone('UTC', received_at) AS received_at,
+       CAST(count(*) OVER (PARTITION BY station_id, obs_date, element) AS INTEGER) AS n_messages
+FROM ontime
+QUALIFY row_number() OVER (PARTITION BY station_id, obs_date, element ORDER BY received_at DESC, msg_id DESC) = 1"""
