@@ -2,7 +2,7 @@
 national-year tables.
 
 * ``station_year_table`` (flagship) counts every delivered record line,
-  repeats and re-deliveries included, as the original jobs did.
+  repeats and re-deliveries included.
 * ``*_from_latest`` count each month once, from its latest delivery.
 
 All of them read ``dly_lines`` with column pruning; the national jobs push
