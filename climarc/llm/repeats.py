@@ -4,15 +4,16 @@ A passage of ``length`` bytes is removed wherever it occurs if it starts at two
 places or more.  Not every suffix is indexed: each window of ``length`` bytes
 is represented by the position of its least 16-byte hash, and equal windows
 have it at the same place, so only suffixes at such positions are kept (about
-one in 130 bytes).  A suffix is named by the hash of the bytes that all its
+one in 120 bytes).  A suffix is named by the hash of the bytes that all its
 windows share, and a batch's suffix array holds its suffixes in the order of
-their names.
+their names, in one sorted run for each task.
 
 New batches are merged with the arrays of the levels before them to find
 suffixes that occur again, on either side.  Levels of equal size merge into one
 of twice the size, so there are as many levels as the logarithm of the number
-of batches.  Windows around repeated suffixes are then compared byte by byte at
-the edges of repeats, by hashes of blocks of windows and the bytes beside them."""
+of batches.  Where repeated suffixes differ in their surroundings, at the edges
+of repeats, their windows are compared one by one: blocks of windows meet by the
+hash of the bytes that they share, with the bytes beside them."""
 
 from __future__ import annotations
 
@@ -24,13 +25,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climarc.llm.shared import row_key, split_large_groups, stored, utf8, whole_groups
+from climarc.llm.shared import row_key, stored, utf8, whole_groups
 
-GRAM, REACH, BLOCK = 16, 256, 16
+GRAM, BLOCK = 16, 64
 #: Bytes of a text that are looked at together.
 SLICE = 1 << 20
 BASE = 0x9E3779B97F4A7C15
-#: Blocks of equal text that a task compares at once.
+#: Blocks of equal text that a task compares at once; more are dealt into cells.
 GROUP_LIMIT = 200_000
 SUFFIX = "doc bigint, at bigint, first bigint, last bigint, key bigint, cover bigint"
 
@@ -61,25 +62,30 @@ class Hashes:
         return mix((self.sums[stop] - self.sums[start]) * self.down[start])
 
 
+def reach_of(length: int) -> int:
+    """How many positions a window chooses from: about four fifths."""
+    return length * 4 // 5 // BLOCK * BLOCK
+
+
 def sampled_suffixes(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """(at, first, last, key, cover) of each sampled suffix of ``data``: its
     position, the first and last window that it represents, the hash of the
     bytes that all such windows share, and that of all bytes they cover."""
-    hashes, n = Hashes(data), len(data)
+    hashes, n, reach = Hashes(data), len(data), reach_of(length)
     places = np.arange(n - GRAM + 1)
     mask = np.uint64((1 << 22) - 1)
     order = hashes(places, places + GRAM) & ~mask | places.astype(np.uint64)
-    runs = np.full(-(-len(order) // REACH) * REACH, ~np.uint64(0))
+    runs = np.full(-(-len(order) // reach) * reach, ~np.uint64(0))
     runs[: len(order)] = order
-    runs = runs.reshape(-1, REACH)
+    runs = runs.reshape(-1, reach)
     before = np.minimum.accumulate(runs, axis=1).ravel()
     after = np.minimum.accumulate(runs[:, ::-1], axis=1)[:, ::-1].ravel()
     windows = n - length + 1
-    at = (np.minimum(after[:windows], before[REACH - 1 : REACH - 1 + windows]) & mask).astype(np.int64)
+    at = (np.minimum(after[:windows], before[reach - 1 : reach - 1 + windows]) & mask).astype(np.int64)
     first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
     last, at = np.r_[first[1:], windows] - 1, at[first]
-    cover = mix(hashes(first, last + length) + ((at - first) * REACH + at - last).astype(np.uint64))
-    return at, first, last, hashes(at, at + length - REACH + 1), cover
+    cover = mix(hashes(first, last + length) + ((at - first) * reach + at - last).astype(np.uint64))
+    return at, first, last, hashes(at, at + length - reach + 1), cover
 
 
 def suffix_array(docs: DataFrame, length: int) -> DataFrame:
@@ -117,8 +123,8 @@ class SuffixIndex:
     """Suffix arrays of all batches so far, in levels of doubling size."""
 
     def __init__(self, length: int = 400):
-        if length < REACH + GRAM:
-            raise ValueError(f"repeats of fewer than {REACH + GRAM} bytes can't be found")
+        if length < 2 * BLOCK:
+            raise ValueError(f"repeats of fewer than {2 * BLOCK} bytes can't be found")
         self.length = length
         self.levels: list[tuple[int, DataFrame]] = []
         self.repeated: list[DataFrame] = []
@@ -143,38 +149,45 @@ class SuffixIndex:
         return self.repeated[-1]
 
     def _sorted(self, suffixes: DataFrame) -> DataFrame:
-        return stored(suffixes.repartition("key").sortWithinPartitions("key"), "suffix-array")
+        return stored(suffixes.sortWithinPartitions("key"), "suffix-array")
 
     def repeats(self, docs: DataFrame) -> DataFrame:
-        """(doc, first, last): runs of windows in ``docs(doc, data)`` that start
-        elsewhere too."""
+        """(doc, first, last): runs of windows in ``docs`` that start elsewhere
+        too.  ``docs`` has columns doc and data, among others."""
         found = reduce(DataFrame.unionByName, self.repeated)
-        same = stored(found.groupBy("key", "cover").agg(F.count("*").alias("n"), F.min(F.struct("doc", "at")).alias("one")), "equal-surroundings")
+        one = F.min(F.struct("doc", "at", "first", "last")).alias("one")
+        same = stored(found.groupBy("key", "cover").agg(F.count("*").alias("n"), one), "equal-surroundings")
         # Suffixes with equal surroundings repeat as a whole; one of them stands for all where surroundings differ.
-        differing = same.groupBy("key").agg(F.count("*").alias("ways")).where("ways > 1").select("key")
-        edges = same.join(differing, "key").groupBy("one.doc").agg(F.collect_list("one.at").alias("places"))
-        blocks = docs.join(edges.hint("shuffle_hash"), "doc", "left").mapInPandas(self._blocks(), "doc bigint, start bigint, low int, high int, key bigint, beside binary")
-        group = ["key", "left_block", "right_block"]
-        cells = split_large_groups(stored(blocks, "edge-blocks"), ["key"], "doc", GROUP_LIMIT)
-        dealt = cells.select(*group, "doc", "start", "low", "high", "beside").repartition(*group).sortWithinPartitions(*group)
+        differing = same.groupBy("key").agg(F.count("*").alias("ways")).where("ways > 1")
+        cells = F.ceil(F.col("ways") / GROUP_LIMIT).cast("bigint").alias("cells")
+        edges = same.join(differing, "key").select("one.*", cells)
+        edges = edges.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("at", "first", "last", "cells"))).alias("edges"))
+        edges = edges.select("doc", *[F.col(f"edges.{name}").alias(f"edge_{name}") for name in ("at", "first", "last", "cells")])
+        blocks = docs.join(edges.hint("shuffle_hash"), "doc", "left").mapInPandas(self._blocks(), "key bigint, cell int, doc bigint, start bigint, low int, high int, beside binary")
+        dealt = blocks.repartition("key", "cell").sortWithinPartitions("key", "cell")
         whole = found.join(same.where("n > 1").select("key", "cover"), ["key", "cover"])
-        return whole.select("doc", "first", "last").unionByName(dealt.mapInPandas(repeated_windows(group), "doc bigint, first bigint, last bigint"))
+        return whole.select("doc", "first", "last").unionByName(dealt.mapInPandas(repeated_windows, "doc bigint, first bigint, last bigint"))
 
     def _blocks(self):
-        """Cut the windows around each place into blocks, each named by the
-        bytes that its windows share, with the bytes beside them."""
+        """Cut the windows that each suffix stands for into blocks, named by the
+        bytes that a block's windows share, with the bytes beside them.
+
+        Where very many suffixes meet, ``cells`` is over 1: each block then
+        belongs to one of as many parts, and goes to all cells that pair its
+        part with another, so that any two blocks meet in some cell."""
         length = self.length
+        offsets = 1 - BLOCK * np.arange(1, reach_of(length) // BLOCK + 1)
 
         def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            offsets = np.arange(-REACH, 1, BLOCK)
             for frame in frames:
-                for doc, data, places in zip(frame["doc"], frame["data"], frame["places"]):
-                    if places is None:
+                for doc, data, at, first, last, cells in zip(*(frame[x] for x in ("doc", "data", "edge_at", "edge_first", "edge_last", "edge_cells"))):
+                    if at is None:
                         continue
                     whole = np.frombuffer(data, np.uint8)
-                    starts = np.unique(np.asarray(places, np.int64)[:, None] + offsets)
-                    low, high = np.maximum(-starts, 0), np.minimum(len(whole) - length - starts, BLOCK - 1)
-                    starts, low, high = (x[low <= high] for x in (starts, low, high))
+                    starts = (at[:, None] + offsets).ravel()
+                    first, last, cells = (np.repeat(x, len(offsets)) for x in (first, last, cells))
+                    low, high = np.maximum(first - starts, 0), np.minimum(last - starts, BLOCK - 1)
+                    starts, low, high, cells = (x[low <= high] for x in (starts, low, high, cells))
                     for number in np.unique(starts // SLICE):
                         own = starts // SLICE == number
                         base = max(0, number * SLICE - BLOCK)
@@ -183,49 +196,55 @@ class SuffixIndex:
                         s = starts[own] - base
                         key = Hashes(part.astype(np.uint64))(s + BLOCK - 1, s + length)
                         side = s[:, None] + BLOCK + np.arange(BLOCK - 1)
-                        beside = np.hstack([padded[side], padded[side + length]])
-                        yield pd.DataFrame({"doc": doc, "start": starts[own], "low": low[own], "high": high[own], "key": key.view(np.int64), "beside": [x.tobytes() for x in beside]})
+                        beside = [x.tobytes() for x in np.hstack([padded[side], padded[side + length]])]
+                        rows = pd.DataFrame({"key": key.view(np.int64), "cell": 0, "doc": doc, "start": starts[own], "low": low[own], "high": high[own], "beside": beside})
+                        many = cells[own] > 1
+                        yield rows[~many]
+                        for i in np.flatnonzero(many):
+                            n = int(cells[own][i])
+                            mine = int(mix(np.array([doc + int(starts[own][i])]).astype(np.uint64))[0] % np.uint64(n))
+                            pairs = [min(mine, j) * n + max(mine, j) for j in range(n)]
+                            yield rows.iloc[[i] * n].assign(cell=pairs)
 
         return batched(find)
 
 
-def repeated_windows(group: list[str]):
-    """Of blocks sorted by ``group``, find the windows that occur twice."""
-
-    def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in whole_groups(frames, group):
-            beside = np.frombuffer(b"".join(frame["beside"]), np.uint8).reshape(len(frame), -1)
-            key = frame["key"].to_numpy(np.int64).view(np.uint64)
-            cell = mix(key + frame["left_block"].to_numpy().astype(np.uint64) * np.uint64(BASE) + frame["right_block"].to_numpy().astype(np.uint64))
-            low, high = frame["low"].to_numpy(), frame["high"].to_numpy()
-            again = np.zeros((len(frame), BLOCK + 2), np.int8)
-            place = frame["doc"].to_numpy(np.int64).view(np.uint64) + frame["start"].to_numpy().astype(np.uint64) * np.uint64(BASE)
-            for i in range(BLOCK):
-                rows = np.flatnonzero((low <= i) & (i <= high))
-                if not len(rows):
-                    continue
-                text = np.ascontiguousarray(beside[rows, i : i + BLOCK - 1])
-                two = np.zeros((len(rows), BLOCK), np.uint8)
-                two[:, : BLOCK - 1] = text
-                halves = two.view(np.uint64)
-                name = mix(mix(cell[rows] ^ halves[:, 0]) + halves[:, 1])
-                order = np.lexsort((place[rows], name))
-                n, p = name[order], place[rows][order]
-                same = (n[1:] == n[:-1]) & (p[1:] != p[:-1])
-                begin = np.flatnonzero(np.r_[True, n[1:] != n[:-1]])
-                twice = np.logical_or.reduceat(np.r_[same, False], begin)
-                again[rows[order], i + 1] = np.repeat(twice, np.diff(np.r_[begin, len(n)]))
-            edge = np.diff(again, axis=1)
-            row, first = np.nonzero(edge == 1)
-            _, last = np.nonzero(edge == -1)
-            start = frame["start"].to_numpy()[row]
-            yield pd.DataFrame({"doc": frame["doc"].to_numpy()[row], "first": start + first, "last": start + last - 1})
-
-    return find
-
-
-def without_repeats(docs: DataFrame, length: int = 400, batches: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with columns ``kept`` (binary), ``removed`` and ``spans``.
+def repeated_windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of blocks sorted by key and cell, find the windows that occur twice."""
+    for frame in whole_groups(frames, ["key", "cell"]):
+        key = frame["key"].to_numpy(np.int64).view(np.uint64) + frame["cell"].to_numpy().astype(np.uint64) * np.uint64(BASE)
+        change = np.r_[True, key[1:] != key[:-1], True]
+        frame, key = (x[~(change[1:] & change[:-1])] for x in (frame, key))
+        if not len(frame):
+            continue
+        beside = np.zeros((len(frame), 2 * BLOCK), np.uint8)
+        beside[:, : 2 * BLOCK - 2] = np.frombuffer(b"".join(frame["beside"]), np.uint8).reshape(len(frame), -1)
+        low, high, start = frame["low"].to_numpy(), frame["high"].to_numpy(), frame["start"].to_numpy()
+        place = mix(frame["doc"].to_numpy(np.int64).view(np.uint64)) + start.astype(np.uint64)
+        again = np.zeros((len(frame), BLOCK + 2), np.int8)
+        for i in range(BLOCK):
+            rows = np.flatnonzero((low <= i) & (i <= high))
+            if not len(rows):
+                continue
+            text = np.zeros((len(rows), BLOCK), np.uint8)
+            text[:, : BLOCK - 1] = beside[rows, i : i + BLOCK - 1]
+            name = key[rows]
+            for part in text.view(np.uint64).T:
+                name = mix(name ^ part) + np.uint64(BASE)
+            order = np.lexsort((place[rows], name))
+            n, p = name[order], place[rows][order]
+            begin = np.flatnonzero(np.r_[True, n[1:] != n[:-1]])
+            twice = np.logical_or.reduceat(np.r_[(n[1:] == n[:-1]) & (p[1:] != p[:-1]), False], begin)
+            again[rows[order], i + 1] = np.repeat(twice, np.diff(np.r_[begin, len(n)]))
+        edge = np.diff(again, axis=1)
+        row, first = np.nonzero(edge == 1)
+        _, last = np.nonzero(edge == -1)
+        yield pd.DataFrame({"doc": frame["doc"].to_numpy()[row], "first": start[row] + first, "last": start[row] + last - 1})
+
+
+def without_repeats(docs: DataFrame, length: int = 400, batches: int = 2, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with columns ``kept`` (binary), ``removed`` and ``spans`` in
+    place of the text.
 
     Every byte that belongs to a string of ``length`` bytes which also starts
     elsewhere, in any text or the same one, is removed; all copies go.  Strings
@@ -233,11 +252,12 @@ def without_repeats(docs: DataFrame, length: int = 400, batches: int = 3, doc_id
     joins the other bytes, and may cut a character of several bytes; ``spans``
     counts the runs removed.  A null text counts as empty; shorter texts stay
     as they are; a repeated row repeats its whole text."""
-    rows = docs.withColumn("doc", row_key(doc_id, text)).withColumn("data", utf8(text))
-    index, texts = SuffixIndex(length), rows.select("doc", "data")
+    others = F.struct(*[name for name in docs.columns if name != text])
+    rows = docs.select(others.alias("others"), row_key(doc_id, text).alias("doc"), utf8(text).alias("data"))
+    index = SuffixIndex(length)
     for batch in range(batches):
-        index.add(texts.where(F.pmod("doc", F.lit(batches)) == batch))
-    runs = index.repeats(texts).groupBy("doc").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
+        index.add(rows.where(F.pmod("doc", F.lit(batches)) == batch))
+    runs = index.repeats(rows).groupBy("doc").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
 
     @F.pandas_udf("kept binary, removed bigint, spans bigint")
     def cut(data: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
@@ -255,7 +275,7 @@ def without_repeats(docs: DataFrame, length: int = 400, batches: int = 3, doc_id
         return pd.DataFrame(out, columns=["kept", "removed", "spans"])
 
     joined = rows.join(runs.hint("shuffle_hash"), "doc", "left").withColumn("_cut", cut("data", "firsts", "lasts"))
-    return joined.select(*docs.columns, "_cut.*")
+    return joined.select("others.*", "_cut.*")
 
 
 def whole_characters(data: str) -> Column:
@@ -269,7 +289,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = without_repeats(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
     return found.select(
         "doc_id",
-        F.octet_length(utf8("text")).cast("bigint").alias("n_bytes"),
+        (F.octet_length("kept") + F.col("removed")).alias("n_bytes"),
         F.col("removed").alias("n_removed"),
         F.col("spans").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),

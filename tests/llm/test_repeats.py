@@ -4,7 +4,7 @@ import pytest
 
 from climarc.llm import repeats
 
-SCHEMA = "doc_id bigint, text string, spans string"
+SCHEMA = "doc_id bigint, text string, doc string"
 
 
 def brute(texts, length):
@@ -49,7 +49,7 @@ def make(rng):
 def test_removed_bytes_match_brute_force(spark, monkeypatch, limit):
     monkeypatch.setattr(repeats, "GROUP_LIMIT", limit)
     texts = make(random.Random(limit))
-    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA).drop("spans")
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
     got = {r.doc_id: (bytes(r.kept), r.removed, r.spans) for r in repeats.without_repeats(docs).collect()}
     expected = brute([(t or "").encode() for t in texts], 400)
     assert [i for i in got if got[i] != expected[i]] == []
