@@ -81,8 +81,8 @@ def find_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, conta
     for row in keys.select("band", "least").distinct().collect():
         wanted.setdefault(row.band, []).append(row.least)
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), row_key(doc_id, text).alias("doc"), words(text).alias("words"))
-    cut = windows(rows.select("doc", shingle_hashes("words").alias("hashes")), STEP, "doc")
+    rows = docs.select(F.col(doc_id).alias("doc_id"), row_key(doc_id, text).alias("doc"), F.col(text).alias("text"))
+    cut = windows(rows.select("doc", words("text").alias("words")).select("doc", shingle_hashes("words").alias("hashes")), STEP, "doc")
     any_band = F.lit(False)
     for number, values in wanted.items():
         any_band = any_band | band(number).isin(values)
@@ -90,7 +90,7 @@ def find_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, conta
     places = stored(near.join(F.broadcast(keys), ["band", "least"]).select("doc", "at", "notice").distinct(), "notice-places")
 
     table = known.select("notice", "license", F.array_distinct(shingles("words")).alias("shingles"), F.size("words").alias("length"))
-    around = places.join(F.broadcast(table), "notice").join(rows, "doc")
+    around = rows.join(places.join(F.broadcast(table), "notice").hint("shuffle_hash"), "doc").withColumn("words", words("text"))
     start = F.greatest(F.col("at") - F.col("length"), F.lit(0))
     around = around.withColumn("region", F.slice("words", start + 1, 2 * F.col("length") + WINDOW + SHINGLE_WORDS))
     around = around.withColumn("found", F.array_intersect(shingles("region"), F.col("shingles")))
