@@ -26,9 +26,3 @@ def band_by_edges(value: Column, edges: Sequence[float]) -> Column:
 
 def band_label(band: Column, labels: Sequence[str]) -> Column:
     return F.element_at(F.array(*[F.lit(x) for x in labels]), band)
-
-
-def band_equal_width(value: Column, lo: float, hi: float, n: int) -> Column:
-    """``width_bucket`` semantics: 0 below ``lo``, 1..n inside, n + 1 at or
-    above ``hi``."""
-    return F.width_bucket(value, F.lit(float(lo)), F.lit(float(hi)), F.lit(int(n))).cast("int")

@@ -64,7 +64,7 @@ def reading(body: Column, day: int) -> Column:
     cut short by the line's end, not an integer, or -9999."""
     text = F.substring(body, SLOT_START + SLOT_WIDTH * (day - 1), 5)
     value = F.when((F.length(text) == 5) & text.rlike(_INTEGER_TEXT), F.trim(text).cast("int"))
-    return F.when(value != MISSING, value)
+    return F.nullif(value, F.lit(MISSING))
 
 
 def flag(body: Column, day: int, offset: int) -> Column:
@@ -86,16 +86,8 @@ def flags_array(body: Column, offset: int) -> Column:
 
 
 def reading_summary(values: Column) -> dict[str, Column]:
-    """Count, sum, largest and smallest of a readings array, nulls skipped.
-
-    ``values`` must be a column reference (an array projected beforehand):
-    the expressions index it 31 times and stay small that way."""
-    items = [values[i] for i in range(DAYS)]
-    n = sum((v.isNotNull().cast("int") for v in items[1:]), items[0].isNotNull().cast("int"))
-    total = sum((F.coalesce(v.cast("long"), F.lit(0).cast("long")) for v in items[1:]), F.coalesce(items[0].cast("long"), F.lit(0).cast("long")))
-    return {
-        "n": n,
-        "total": F.when(n > 0, total),
-        "largest": F.greatest(*items),
-        "smallest": F.least(*items),
-    }
+    """Count, sum, largest and smallest of a readings array, nulls skipped."""
+    present = F.array_compact(values)
+    n = F.coalesce(F.size(present), F.lit(0))
+    total = F.aggregate(present, F.lit(0).cast("long"), lambda a, v: a + v)
+    return {"n": n, "total": F.when(n > 0, total), "largest": F.array_max(values), "smallest": F.array_min(values)}

@@ -26,10 +26,5 @@ def tenths(value: Column) -> Column:
     return F.rint(value * 10).cast("long")
 
 
-def statistic_kind(element: Column) -> Column:
-    """Reducer chosen by the element's last letter: X → max, N → min, else mean."""
-    return F.when(element.endswith("X"), F.lit("max")).when(element.endswith("N"), F.lit("min")).otherwise(F.lit("mean"))
-
-
 def by_kind(element: Column, largest: Column, smallest: Column, mean: Column) -> Column:
     return F.when(element.endswith("X"), largest).when(element.endswith("N"), smallest).otherwise(mean)

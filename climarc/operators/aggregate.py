@@ -107,15 +107,6 @@ def national_year_long(station_long: DataFrame, country: str = "XQ") -> DataFram
     return agg.select("year", "element", value.alias("value"), F.col("c").cast("int").alias("n_stations"))
 
 
-def pivot_elements(long: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Long (keys, element, value) → one column per usual element; other
-    elements are dropped, an absent element is null."""
-    five = long.where(F.col("element").isin(*ELEMENTS))
-    return five.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("element") == el, F.col("value"))).alias(el.lower()) for el in ELEMENTS]
-    )
-
-
 def national_from_station_year(station_year: DataFrame, group: Sequence[str] = ("year",)) -> DataFrame:
     """National (or any group's) yearly row from station-year rows: largest
     tmax, smallest tmin, rounded mean of the non-null station values of the

@@ -10,6 +10,8 @@ date span whatever the data volume.  All other statistics are plain
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -222,8 +224,36 @@ def station_trend_slopes(station_year: DataFrame, min_years: int = 10) -> DataFr
 
 
 def station_precip_rank(station_year: DataFrame) -> DataFrame:
-    """Competition rank of stations by prcp within each year.  The window
-    holds one row per station of a year, bounded by the station list."""
-    w = Window.partitionBy("year").orderBy(F.col("prcp").desc())
-    rows = station_year.where(F.col("prcp").isNotNull())
-    return rows.select("year", "station_id", "prcp", F.rank().over(w).cast("int").alias("prcp_rank"))
+    """Competition rank of stations by prcp within each year: one more than the
+    stations with a larger amount.  The window runs over a year's distinct
+    amounts, which are few as they have one decimal."""
+    rows = station_year.where(F.col("prcp").isNotNull()).select("year", "station_id", "prcp")
+    amounts = rows.groupBy("year", "prcp").count()
+    larger = Window.partitionBy("year").orderBy(F.col("prcp").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = amounts.select("year", "prcp", (F.coalesce(F.sum("count").over(larger), F.lit(0)) + 1).cast("int").alias("prcp_rank"))
+    return rows.join(ranks, ["year", "prcp"]).select("year", "station_id", "prcp", "prcp_rank")
+
+
+def snow_depth_normals(monthly: DataFrame, daily: DataFrame, start: int = 1991, end: int = 2020) -> DataFrame:
+    """Per station and month, the mean snow depth (cm) and the mean number of
+    days with snow, over the years with a monthly value."""
+    depth = monthly.where((F.col("element") == "SNWD") & F.col("year").between(start, end)).select("station_id", "year", "month", "value")
+    snowy = daily.where((F.col("element") == "SNWD") & (F.col("value") > 0))
+    days = snowy.groupBy("station_id", F.year("obs_date").alias("year"), F.month("obs_date").alias("month")).agg(F.count("*").alias("days"))
+    joined = depth.join(days, ["station_id", "year", "month"], "left")
+    return joined.groupBy("station_id", "month").agg(
+        F.avg(F.col("value") / 10).alias("snow_depth"), F.avg(F.coalesce("days", F.lit(0))).alias("snow_days"), F.count("*").cast("int").alias("n_years")
+    )
+
+
+def station_extreme_return_levels(daily: DataFrame, years: int = 20) -> DataFrame:
+    """Per station, a Gumbel distribution fitted by moments to the yearly maxima
+    of unflagged TMAX (°C), and the level exceeded once in ``years`` years."""
+    good = daily.where((F.col("element") == "TMAX") & F.col("qflag").isNull())
+    maxima = good.groupBy("station_id", F.year("obs_date").alias("year")).agg((F.max("value") / 10).alias("top"))
+    fitted = maxima.groupBy("station_id").agg(
+        F.count("*").cast("int").alias("n_years"), F.avg("top").alias("mean"), (F.stddev_samp("top") * (math.sqrt(6) / math.pi)).alias("scale")
+    )
+    location = F.col("mean") - 0.5772156649 * F.col("scale")
+    level = location - F.col("scale") * math.log(-math.log(1 - 1 / years))
+    return fitted.select("station_id", "n_years", location.alias("location"), "scale", level.alias(f"return_level_{years}"))

@@ -63,18 +63,18 @@ def valid_messages(feed: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def late_cutoff(obs_date: Column, lateness_days: int) -> Column:
-    """Midnight (UTC) that starts obs_date + 1 + lateness days."""
-    return F.to_timestamp(F.date_add(obs_date, 1 + lateness_days))
+def delay_micros(valid: DataFrame) -> Column:
+    """Microseconds from the end of the observed day, midnight UTC whatever the
+    session's time zone, to the message's arrival."""
+    return F.unix_micros(F.col("received_at")) - (F.unix_date(F.col("obs_date")) + 1).cast("long") * 86_400_000_000
 
 
 def is_late(valid: DataFrame, lateness_days: int = 7) -> Column:
-    return F.col("received_at") > late_cutoff(F.col("obs_date"), lateness_days)
+    return delay_micros(valid) > lateness_days * 86_400_000_000
 
 
 def late_arrivals(valid: DataFrame, lateness_days: int = 7) -> DataFrame:
-    day_end = F.unix_micros(F.to_timestamp(F.date_add(F.col("obs_date"), 1)))
-    delay = (F.unix_micros(F.col("received_at")) - day_end) / 3.6e9
+    delay = delay_micros(valid) / 3.6e9
     return valid.where(is_late(valid, lateness_days)).select(
         "msg_id", "station_id", "obs_date", "element", "value", "received_at", delay.alias("delay_hours")
     )
@@ -135,3 +135,13 @@ def daily_values(daily: DataFrame) -> DataFrame:
     el = F.col("element")
     m10 = F.when(el.endswith("X"), F.col("mx") * 10).when(el.endswith("N"), F.col("mn") * 10).otherwise(rounded_ratio(F.col("s") * 10, F.col("n")))
     return agg.select("station_id", "year", "month", "element", "n", m10.alias("m10"))
+
+
+def station_latency(valid: DataFrame) -> DataFrame:
+    """Per station and month, exact quantiles of the hours from the end of the
+    observed day to a reading's first message."""
+    first = valid.groupBy(*KEY).agg(F.min("received_at").alias("received_at"))
+    hours = first.withColumn("hours", delay_micros(first) / 3.6e9)
+    by_month = hours.groupBy("station_id", F.year("obs_date").alias("year"), F.month("obs_date").alias("month"))
+    quantiles = by_month.agg(F.count("*").cast("int").alias("n_readings"), F.percentile("hours", F.array(F.lit(0.5), F.lit(0.95))).alias("q"))
+    return quantiles.select("station_id", "year", "month", "n_readings", F.col("q")[0].alias("median_hours"), F.col("q")[1].alias("p95_hours"))

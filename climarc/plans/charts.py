@@ -1,7 +1,8 @@
 """Chart-ready tables: national trend series and station maps.
 
-They read the stored ``national_year``, ``station_year`` and ``stations``
-tables, which the archive and station jobs (re)write first.
+Trends rewrite the stored ``national_year`` table and read it.  Maps read the
+stored ``station_year`` and ``stations`` tables, and change neither; where one
+isn't stored yet, they compute what they need of it.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from climarc.operators import maps, series
 from climarc.plans import archive
-from climarc.plans.stations import station_list_load
+from climarc.plans.stations import parsed_stations
 from climarc.sources.tables import TableStore
 
 
@@ -41,22 +42,26 @@ def precipitation_trend(
     return nat.select("year", series.annualize_precipitation(F.col("prcp"), truncate=False).alias("prcp_mm")).orderBy("year")
 
 
-def _map_inputs(spark, data_dir, store):
+def _map_inputs(spark, data_dir, store, year):
     store = _store(spark, data_dir, store)
-    archive.station_year_table(spark, data_dir, store=store)
-    station_list_load(spark, data_dir, store=store)
-    return store.read("station_year"), store.read("stations")
+    if store.exists("station_year"):
+        years = store.read("station_year")
+    else:
+        lines = archive.inputs.dly_lines(spark, data_dir)
+        years = archive.station_year_all_lines(lines.where(F.substring("line", 12, 4) == f"{year:04d}"))
+    stations = store.read("stations") if store.exists("stations") else parsed_stations(spark, data_dir)
+    return years, stations
 
 
 def precipitation_map(spark: SparkSession, data_dir: str, year: int = 2018, store: TableStore | None = None) -> DataFrame:
     """Annual precipitation (mm), band and coordinates per listed station."""
-    sy, stations = _map_inputs(spark, data_dir, store)
+    sy, stations = _map_inputs(spark, data_dir, store, year)
     return maps.precipitation_map(sy, stations, year)
 
 
 def temperature_maps(spark: SparkSession, data_dir: str, year: int = 2018, store: TableStore | None = None) -> DataFrame:
     """tavg, tmax and tmin map series per listed station, banded."""
-    sy, stations = _map_inputs(spark, data_dir, store)
+    sy, stations = _map_inputs(spark, data_dir, store, year)
     return maps.temperature_maps(sy, stations, year)
 
 

@@ -150,3 +150,13 @@ def country_year_table(spark, data_dir):
     return by_country.join(names, "country", "left").select(
         "country", "country_name", "year", "tmax", "tmin", "tavg", "prcp", "snwd"
     )
+
+
+def snow_depth_normals(spark, data_dir):
+    """Monthly snow depth and days with snow per station, 1991-2020."""
+    return cl.snow_depth_normals(_monthly(spark, data_dir), _daily(spark, data_dir))
+
+
+def station_extreme_return_levels(spark, data_dir):
+    """20-year return level of the yearly maximum temperature per station."""
+    return cl.station_extreme_return_levels(_daily(spark, data_dir))

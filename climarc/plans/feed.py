@@ -70,9 +70,9 @@ def _archive_daily_for(spark: SparkSession, data_dir: str, current: DataFrame) -
     take part in the merge join, the rest passes through unshuffled.  The
     list of years is bounded by the calendar."""
     years = [r[0] for r in current.select(F.year("obs_date")).distinct().collect()]
-    daily = current_daily(inputs.dly_lines(spark, data_dir))
-    in_years = F.year("obs_date").isin(years)
-    return daily.where(in_years), daily.where(~in_years)
+    lines = inputs.dly_lines(spark, data_dir)
+    in_years = F.substring("line", 12, 4).isin([f"{year:04d}" for year in years])
+    return current_daily(lines.where(in_years)), current_daily(lines.where(~in_years))
 
 
 def merge_feed_into_daily(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -90,7 +90,8 @@ def merge_feed_into_daily(spark: SparkSession, data_dir: str, store: TableStore
 def provisional_station_year(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Station-year statistics of ``year`` from the archive merged with the feed."""
     current = fd.current_readings(valid_feed(spark, data_dir)).where(F.year("obs_date") == year)
-    daily = current_daily(inputs.dly_lines(spark, data_dir)).where(F.year("obs_date") == year)
+    # The year is part of a record's key, so other years' lines can go before they are compacted.
+    daily = current_daily(inputs.dly_lines(spark, data_dir).where(F.substring("line", 12, 4) == f"{year:04d}"))
     merged = fd.merge_into_daily(daily, current)
     values = fd.daily_values(merged)
     return agg.station_year_wide(values).select("station_id", "year", "tmax", "tmin", "tavg", "prcp", "snwd")
@@ -101,3 +102,8 @@ def feed_archive_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     current = fd.current_readings(valid_feed(spark, data_dir))
     touched, _ = _archive_daily_for(spark, data_dir, current)
     return fd.disagreements(touched, current)
+
+
+def feed_station_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 95th percentile of the arrival delay per station and month."""
+    return fd.station_latency(valid_feed(spark, data_dir))

@@ -21,8 +21,9 @@ def station_list_load(spark: SparkSession, data_dir: str, store: TableStore | No
     ids, and append the rest to the stored ``stations`` table."""
     store = store or TableStore.for_inputs(spark, data_dir)
     stations, quarantine = st.load_stations(inputs.station_lines(spark, data_dir))
+    stored = append_rows(store, "stations", stations.select(*st.STATION_COLUMNS), ["station_id"])
     store.write("station_quarantine", quarantine)
-    return append_rows(store, "stations", stations.select(*st.STATION_COLUMNS), ["station_id"])
+    return stored
 
 
 def station_list_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,5 +53,5 @@ def unlisted_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def stations_without_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed stations without a single reading in any delivery."""
     records = decode.with_readings(decode.record_headers(inputs.dly_lines(spark, data_dir)))
-    with_data = decode.record_values(records).where(F.col("n") > 0).select("station_id")
+    with_data = decode.record_values(records).where(F.col("n") > 0).select("station_id").distinct()
     return parsed_stations(spark, data_dir).join(with_data, "station_id", "left_anti").select("station_id", "name")

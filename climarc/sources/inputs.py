@@ -31,18 +31,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that arrives in fewer splits than the cluster has
-    cores (a small file written as one row group scans in one task).  A
-    large input already arrives in many splits and is left alone, so no
-    extra shuffle is paid at scale."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def dly_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered station-file lines; the widest input, spread over all cores."""
-    return spread(read_input(spark, data_dir, "dly_lines"))
+    """Delivered station-file lines; the widest input."""
+    return read_input(spark, data_dir, "dly_lines")
 
 
 def station_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 A stored table is a folder of immutable Parquet snapshots under a shared
 root (by default below ``spark.checkpoint.dir``)::
 
-    <root>/<table>/v<time in ns>/part-*.parquet + _SUCCESS
+    <root>/<table>/v<number>/part-*.parquet + _SUCCESS
 
 Writing a table adds a snapshot; reading takes the newest snapshot that Spark
 committed (it holds ``_SUCCESS``).  A job that dies half-way leaves only an
@@ -94,6 +94,12 @@ class TableStore:
             raise FileNotFoundError(f"no stored table {name!r} under {self.root}")
         return self.spark.read.parquet(snaps[-1])
 
+    def _next_version(self, name: str) -> int:
+        """One more than any snapshot begun so far; clocks play no part."""
+        fs, table = _hadoop_fs(self.spark, self.path(name))
+        begun = [p.getPath().getName() for p in fs.listStatus(table)] if fs.exists(table) else []
+        return max([int(x[1:]) for x in begun if re.fullmatch(r"v[0-9]+", x)], default=0) + 1
+
     def write(
         self,
         name: str,
@@ -107,8 +113,11 @@ class TableStore:
         ``order_by`` writes the rows in key order (a range-partitioned sort,
         so every file holds a key range and files follow each other in
         order).  ``partition_by`` lays the snapshot out in Hive-style folders."""
-        target = f"{self.path(name)}/v{time.time_ns():020d}"
+        target = f"{self.path(name)}/v{self._next_version(name):020d}"
         out = df.orderBy(*order_by) if order_by else df
+        if partition_by:
+            # Gathers each partition in few files, and splits large ones.
+            out = out.hint("rebalance", *partition_by)
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -116,17 +125,6 @@ class TableStore:
         return self.spark.read.parquet(target)
 
 
-def check_key(df: DataFrame, key: Sequence[str], what: str) -> None:
-    """Raise if ``key`` is null or repeated in ``df``."""
-    cols = list(key)
-    bad = df.where(F.greatest(*[F.col(c).isNull() for c in cols]) if len(cols) > 1 else F.col(cols[0]).isNull()).limit(1).count()
-    if bad:
-        raise ValueError(f"{what}: null in key {cols}")
-    dup = df.groupBy(*cols).count().where(F.col("count") > 1).limit(1).count()
-    if dup:
-        raise ValueError(f"{what}: repeated key {cols}")
-
-
 def append_rows(store: TableStore, name: str, df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Append ``df`` to the stored table ``name`` and return the stored rows.
 

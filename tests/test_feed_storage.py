@@ -116,7 +116,7 @@ def test_jdbc_round_trip(spark):
     st = spark.createDataFrame([("A", 1.0)], "station_id string, latitude double")
     jdbc.append_table(st, url, "st", ["station_id"], props)
     with pytest.raises(ValueError):
-        jdbc.append_table(st, url, "st", ["station_id"], props)
+        jdbc.append_table(st.withColumn("latitude", st.latitude + 1), url, "st", ["station_id"], props)
 
 
 def test_export_then_decode_round_trip(spark):
