@@ -53,7 +53,9 @@ class Vocabulary:
             self.parts.append(pair)
             names.append(left + right)
         self.tokens = [bytes(letters[x] for x in name) for name in names]
+        self.sizes = [len(token) for token in self.tokens]
         self.ids = [ids[name] for name in names]
+        self.packed = [number.to_bytes(4, "little") for number in self.ids]
         self.automaton = ahocorasick.Automaton()
         for number, token in enumerate(self.tokens):
             self.automaton.add_word(token.decode("latin-1"), number)
@@ -68,6 +70,8 @@ class Vocabulary:
         self.spelling = np.frombuffer(b"".join(spelled), np.uint8)
         self.offsets = np.r_[0, np.cumsum([len(x) for x in spelled])]
         self.compatible: dict[tuple[int, int], bool] = {}
+        self.starts: list = [None] * len(names)
+        self.ends: list = [None] * len(names)
         self.known: dict[str, bytes] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
@@ -86,39 +90,45 @@ class Vocabulary:
         pieces beside it.  Of equal merges the leftmost comes first."""
         known = self.compatible.get((left, right))
         if known is None:
-            starts = self._edge(right, 0)
-            known = not any(
-                merge is not None and merge < end_a and merge <= end_b
-                for a, end_a in self._edge(left, 1)
-                for b, end_b in starts
-                for merge in (self.merged.get((a, b)),)
-            )
-            if len(self.compatible) >= 10 * REMEMBERED:
+            known = self._fits(left, right)
+            if len(self.compatible) >= 5 * REMEMBERED:
                 self.compatible.clear()
             self.compatible[left, right] = known
         return known
 
+    def _fits(self, left: int, right: int) -> bool:
+        starts = self.starts[right] = self.starts[right] or self._edge(right, 0)
+        ends = self.ends[left] = self.ends[left] or self._edge(left, 1)
+        merged = self.merged
+        for a, end_a in ends:
+            for b, end_b in starts:
+                merge = merged.get((a, b))
+                if merge is not None and merge < end_a and merge <= end_b:
+                    return False
+        return True
+
     def cut(self, word: bytes) -> list[int]:
-        """The tokens of one word."""
-        longest = [0] * len(word)
-        for end, token in self.automaton.iter(word.decode("latin-1")):
-            start = end + 1 - len(self.tokens[token])
-            longest[start] = token  # matches come by their end, so the last is the longest
-        out: list[int] = []
-        dead, at, token = set(), 0, longest[0]
+        """The tokens of one word.  Mostly the longest tokens one after the
+        other fit together; only otherwise is there a search."""
+        letters = word.decode("latin-1")
+        out = [token for _, token in self.automaton.iter_long(letters)]
+        if all(map(self.fits, out, out[1:])):
+            return out
+        sizes, known = self.sizes, self.compatible
+        dead, at, token, out = set(), 0, out[0], []
         while True:
-            end = at + len(self.tokens[token])
-            if end not in dead and (not out or self.fits(out[-1], token)):
+            end = at + sizes[token]
+            if end not in dead and (not out or (known.get((out[-1], token)) or self.fits(out[-1], token))):
                 out.append(token)
                 if end == len(word):
                     return out
-                at, token = end, longest[end]
+                at, token = end, next(self.automaton.iter_long(letters, end))[1]
             else:
                 shorter = self.shorter[token]
                 while shorter is None:
                     dead.add(at)
                     token = out.pop()
-                    at -= len(self.tokens[token])
+                    at -= sizes[token]
                     shorter = self.shorter[token]
                 token = shorter
 
@@ -133,7 +143,7 @@ class Vocabulary:
             if len(self.known) > REMEMBERED:
                 self.known.clear()
             for word in [x for x in set(words) if x not in self.known]:
-                self.known[word] = np.array([self.ids[token] for token in self.cut(word.encode())], "<u4").tobytes()
+                self.known[word] = b"".join([self.packed[token] for token in self.cut(word.encode())])
             out.extend(map(self.known.__getitem__, words))
         return b"".join(out)
 
