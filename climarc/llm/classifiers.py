@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"\w+")
 WORD_BITS, STEM_BITS, STEM_LETTERS = 18, 16, 4
 #: Words that a worker remembers the hashes of.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
+#: Texts that are scored together.
+TOGETHER = 256
 
 
 class HashedWords(dict):

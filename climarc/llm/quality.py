@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climarc.llm.classifiers import WORD_BITS, Adam, held_out, labelled_sample, sigmoid, split, word_numbers
+from climarc.llm.classifiers import TOGETHER, WORD_BITS, Adam, held_out, labelled_sample, sigmoid, split, word_numbers
 
 #: Labelled texts to learn from, at most.
 SAMPLE = 20_000
@@ -118,9 +118,12 @@ def with_quality(docs: DataFrame, machine: FactorisationMachine, text: str = "te
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        words = [word_numbers(text) for text in texts]
-        rows = [shared.value.features(w, statistics(text, w)) for text, w in zip(texts, words)]
-        return pd.Series(sigmoid(shared.value.logits(rows)), dtype="float64")
+        def features(text: str) -> tuple[np.ndarray, np.ndarray]:
+            words = word_numbers(text)
+            return shared.value.features(words, statistics(text, words))
+
+        parts = [texts.iloc[i : i + TOGETHER] for i in range(0, len(texts), TOGETHER)]
+        return pd.Series(np.concatenate([sigmoid(shared.value.logits([features(text) for text in part])) for part in parts] or [[]]))
 
     return docs.withColumn(into, score(F.coalesce(text, F.lit(""))))
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climarc.llm.classifiers import STEM_BITS, WORD_BITS, Adam, held_out, labelled_sample, sigmoid, split, word_numbers
+from climarc.llm.classifiers import STEM_BITS, TOGETHER, WORD_BITS, Adam, held_out, labelled_sample, sigmoid, split, word_numbers
 
 #: Labelled texts to learn from, at most (about 100 MB of word numbers).
 SAMPLE = 20_000
@@ -30,7 +30,7 @@ COMMON = {
     "es": "el la los que y del se las por un para con no una su al lo como",
 }
 #: Words of a batch that are looked at together.
-CHUNK = 1 << 17
+CHUNK = 1 << 15
 
 
 def _languages() -> np.ndarray:
@@ -194,7 +194,8 @@ def with_toxicity(docs: DataFrame, network: Network, text: str = "text", into: s
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.scores([word_numbers(text) for text in texts]), dtype="float64")
+        parts = [texts.iloc[i : i + TOGETHER] for i in range(0, len(texts), TOGETHER)]
+        return pd.Series(np.concatenate([shared.value.scores([word_numbers(text) for text in part]) for part in parts] or [[]]))
 
     return docs.withColumn(into, score(F.coalesce(text, F.lit(""))))
 
