@@ -20,11 +20,11 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climarc.llm.shared import utf8
+from climarc.llm.shared import bound_batches, utf8
 
 #: How the byte-level vocabulary splits a text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded words that a worker remembers.
+#: Encoded words, and pairs of tokens, that a worker remembers.
 REMEMBERED = 200_000
 
 
@@ -91,7 +91,7 @@ class Vocabulary:
         known = self.compatible.get((left, right))
         if known is None:
             known = self._fits(left, right)
-            if len(self.compatible) >= 5 * REMEMBERED:
+            if len(self.compatible) >= REMEMBERED:
                 self.compatible.clear()
             self.compatible[left, right] = known
         return known
@@ -173,6 +173,7 @@ class Tokenizer:
     The file (under 2 MB) is read by the driver and sent to the workers."""
 
     def __init__(self, spark: SparkSession, path: str):
+        bound_batches(spark)
         with open(path, encoding="utf-8") as file:
             self.definition = spark.sparkContext.broadcast(file.read())
 
@@ -201,6 +202,19 @@ class Tokenizer:
 
         return decoded(ids)
 
+    def both_ways(self, text: Column) -> Column:
+        """A struct of ``ids`` as ``encode`` gives them, and ``decoded``, the
+        text that these ids stand for; both in one pass through Python."""
+        definition = self.definition
+
+        @F.pandas_udf("ids binary, decoded string")
+        def both(texts: pd.Series) -> pd.DataFrame:
+            table = vocabulary(definition.value)
+            ids = [table.encode(text) for text in texts]
+            return pd.DataFrame({"ids": ids, "decoded": [table.decode(x).decode("utf-8", "replace") for x in ids]}, dtype=object)
+
+        return both(F.coalesce(text, F.lit("")))
+
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Per document: number of tokens, and digests of the ids and of the text
@@ -210,8 +224,7 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_file: str |
 
 
 def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    rows = docs.select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    rows = rows.withColumn("decoded", tokenizer.decode(F.col("ids")))
+    rows = docs.select("doc_id", tokenizer.both_ways(F.col("text")).alias("both")).select("doc_id", "both.*")
     return rows.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),

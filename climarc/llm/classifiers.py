@@ -9,6 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from climarc.llm.shared import bound_batches
+
 WORD = re.compile(r"\w+")
 WORD_BITS, STEM_BITS, STEM_LETTERS = 18, 16, 4
 #: Words that a worker remembers the hashes of.
@@ -71,6 +73,7 @@ def held_out(doc_id: str | Column, folds: int, fold: int) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int, fold: int, most: int) -> DataFrame:
     """(text, label) of about ``most`` labelled documents outside the fold, or
     of all if there are fewer.  A hash of the id picks them."""
+    bound_batches(docs.sparkSession)
     known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).where(~held_out("doc_id", folds, fold))
     known = known.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     share = min(1.0, most / max(known.count(), 1))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climarc.llm.classifiers import TOGETHER, WORD_BITS, Adam, held_out, labelled_sample, sigmoid, split, word_numbers
+from climarc.llm.shared import bound_batches
 
 #: Labelled texts to learn from, at most.
 SAMPLE = 20_000
@@ -114,6 +115,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Factorisa
 def with_quality(docs: DataFrame, machine: FactorisationMachine, text: str = "text", into: str = "score") -> DataFrame:
     """``docs`` with a score from 0 to 1 of each whole text; 0.5 and more means
     good.  Null counts as empty."""
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(machine)  # 15 MB, whatever the data
 
     @F.pandas_udf("double")

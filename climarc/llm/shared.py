@@ -7,11 +7,13 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climarc.session import shared_dir
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def new_folder(df: DataFrame, name: str) -> str:
     """A fresh folder name below the cluster's shared folder."""
@@ -27,6 +29,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let Spark send texts to Python in batches of a few megabytes.
+
+    By default a batch has 10,000 rows however long they are.  A bound that
+    the session already has stays."""
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, str(4 << 20))
+
+
 def utf8(text: str | Column) -> Column:
     """The UTF-8 bytes of a text column; null counts as empty."""
     column = F.col(text) if isinstance(text, str) else text

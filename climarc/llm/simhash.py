@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climarc.llm.components import connected_components
-from climarc.llm.shared import row_key, split_large_groups, stored, utf8, whole_groups
+from climarc.llm.shared import bound_batches, row_key, split_large_groups, stored, utf8, whole_groups
 
 BITS = 64
 #: Shingles counted at once, so that a very long text needs no more memory.
@@ -58,6 +58,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int, text: str = "text", i
     A-Z are lower-cased, words are split at ASCII white space, and every
     shingle counts as often as it occurs.  A text with fewer words is one
     shingle; null, empty and blank texts have fingerprint 0."""
+    bound_batches(docs.sparkSession)
 
     @F.pandas_udf("bigint")
     def fingerprint(texts: pd.Series) -> pd.Series:

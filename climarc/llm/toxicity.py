@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climarc.llm.classifiers import STEM_BITS, TOGETHER, WORD_BITS, Adam, held_out, labelled_sample, sigmoid, split, word_numbers
+from climarc.llm.shared import bound_batches
 
 #: Labelled texts to learn from, at most (about 100 MB of word numbers).
 SAMPLE = 20_000
@@ -190,6 +191,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Network:
 def with_toxicity(docs: DataFrame, network: Network, text: str = "text", into: str = "score") -> DataFrame:
     """``docs`` with a score from 0 to 1; 0.5 and more means toxic.  Whole
     texts are scored; null counts as empty."""
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(network)  # 21 MB, whatever the data
 
     @F.pandas_udf("double")

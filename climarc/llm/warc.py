@@ -20,7 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climarc.llm.shared import new_folder, stored, utf8, whole_groups
+from climarc.llm.shared import bound_batches, new_folder, stored, utf8, whole_groups
 
 INDEX = "page_id bigint, file string, offset bigint, length bigint, url string, digest string"
 RECORD = "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload binary"
@@ -90,6 +90,7 @@ def with_originals(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write a record for each row of ``pages(page_id, url, html, refers_to)``
     to archives in ``folder``, and return the stored index."""
+    bound_batches(pages.sparkSession)
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, base = fs.FileSystem.from_uri(folder)

@@ -41,8 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each text, and whether they decode to the same text."""
     tokenizer = bpe.Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    rows = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text")).withColumn("ids", tokenizer.encode(F.col("text")))
-    exact = tokenizer.decode(F.col("ids")) == F.col("text")
+    rows = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"))
+    rows = rows.withColumn("both", tokenizer.both_ways(F.col("text"))).select("doc_id", "source", "text", "both.*")
+    exact = F.col("decoded") == F.col("text")
     return rows.select("doc_id", "source", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids", exact.alias("exact"))
 
 
