@@ -30,3 +30,25 @@ def test_only_full_enough_notices_count(spark):
 def test_plan_runs_no_python(spark):
     plan = find_notices(spark.createDataFrame([(1, "a", "")], SCHEMA))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Pandas" not in plan and "Arrow" not in plan
+
+
+def test_headers_name_their_own_version(spark):
+    # Headers as projects write them; the project names are made up for the test.
+    gpl = "{} is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation; either version {} of the License, or\n# (at your option) any later version.\n"
+    texts = {
+        "GPL-3.0": "# This program" + gpl.format("", "", 3),
+        "GPL-2.0": "# Foo" + gpl.format("", "", 2),
+        "LGPL-2.1": "# This library" + gpl.format("", "Lesser ", 2.1),
+        "LGPL-2.0": "# This library" + gpl.format("", "Library ", 2),
+        "AGPL-3.0": "# Foo" + gpl.format("", "Affero ", 3),
+        "CC-BY-SA-4.0": "Text: this work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    }
+    rows = [(i, text, name) for i, (name, text) in enumerate(texts.items())]
+    rows += [(90, "This work is licensed under the GNU General Public License, version 2.", "GPL-2.0")]
+    rows += [(91, texts["GPL-2.0"] + texts["LGPL-2.1"], "GPL-2.0 LGPL-2.1")]
+    got = {}
+    for row in find_notices(spark.createDataFrame(rows, SCHEMA)).collect():
+        got.setdefault(row.doc_id, []).append(row.license)
+    assert {i: " ".join(sorted(names)) for i, names in got.items()} == {i: names for i, _, names in rows}
