@@ -6,6 +6,11 @@ value ln c - r (t - b + 1); a sample is the term and level with the least
 value.  Two texts agree in a sample with a probability equal to their
 generalised Jaccard similarity, sum(min(w)) / sum(max(w)).
 
+The draws come from three exponential variables a, d and e of each term and
+sample: c = a + d, r = ln(c / a) + e and b = e / r have the distributions above,
+and the value is ln a - r t.  At level 0, where all terms of weight 1 are, the
+order is that of a, so their hashes are compared as they are.
+
 Terms are shingles of five words, weighted by how often they occur."""
 
 from __future__ import annotations
@@ -26,9 +31,6 @@ from climarc.llm.shared import utf8
 SHINGLE_WORDS = 5
 #: Terms looked at together; bounds the memory for long texts.
 CHUNK = 1 << 16
-#: Different gamma and uniform triples; ties between terms that draw the same
-#: triple are broken by the rest of their hash.
-DRAWS = 1 << 16
 
 
 def term_hashes(data: bytes) -> np.ndarray:
@@ -47,17 +49,23 @@ class Sampler:
 
     def __init__(self, samples: int = 64, seed: int = 0):
         random = np.random.default_rng(seed)
-        self.r = random.gamma(2, 1, DRAWS)
-        self.log_c = np.log(random.gamma(2, 1, DRAWS))
-        self.b = random.random(DRAWS)
-        self.once = self._rank(self.log_c - self.r * (1 - self.b))
         self.factors = random.integers(1 << 62, 1 << 63, samples).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
     @staticmethod
-    def _rank(values: np.ndarray) -> np.ndarray:
-        """Integers in the order of the values, in the upper 32 bits."""
-        raw = values.astype(np.float32).view(np.uint32)
-        return np.where(raw >> 31, ~raw, raw | np.uint32(1 << 31)).astype(np.uint64) << np.uint64(32)
+    def _levelled(mixed: np.ndarray, log_w: np.ndarray) -> np.ndarray:
+        """The hashes of terms at the levels of their weights: the value, on
+        the scale of hashes, in the upper 32 bits, the name in the lower ones."""
+        more = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        more ^= more >> np.uint64(32)
+        more *= np.uint64(0xD6E8FEB86659FD93)
+        a = -np.log1p(-((mixed >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53))
+        d = -np.log(((more >> np.uint64(32)).astype(np.float64) + 0.5) / (1 << 32))
+        e = -np.log(((more & np.uint64(0xFFFFFFFF)).astype(np.float64) + 0.5) / (1 << 32))
+        r = np.log1p(d / a) + e
+        level = np.floor((log_w + e) / r)
+        value = (-np.expm1(-a * np.exp(-r * level)) * (1 << 32)).astype(np.uint64)
+        name = mixed + level.astype(np.uint64) * np.uint64(0x9E3779B1) & np.uint64(0xFFFFFFFF)
+        return np.where(level > 0, value << np.uint64(32) | name, mixed)
 
     def fingerprints(self, texts: list[np.ndarray]) -> np.ndarray:
         """A row of 32-bit samples for each text's term hashes.  A text without
@@ -85,15 +93,9 @@ class Sampler:
         log_w = np.log(weights[often])
         for k, factor in enumerate(self.factors):
             mixed = (terms ^ terms >> np.uint64(29)) * factor
-            draw = (mixed >> np.uint64(48)).astype(np.int64)
-            rest = mixed >> np.uint64(16) & np.uint64(0xFFFFFFFF)
-            value = self.once[draw]
             if len(often):
-                d = draw[often]
-                level = np.floor(log_w / self.r[d] + self.b[d])
-                value[often] = self._rank(self.log_c[d] - self.r[d] * (level - self.b[d] + 1))
-                rest[often] = rest[often] + level.astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B1) & np.uint64(0xFFFFFFFF)
-            out[full, k] = np.minimum.reduceat(value | rest, starts) & np.uint64(0xFFFFFFFF)
+                mixed[often] = self._levelled(mixed[often], log_w)
+            out[full, k] = np.minimum.reduceat(mixed, starts) & np.uint64(0xFFFFFFFF)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -17,6 +17,15 @@ def test_collisions_equal_generalised_jaccard():
     assert likeness(one, two) == pytest.approx(expected, abs=0.015)
 
 
+def test_long_weighted_texts_keep_generalised_jaccard():
+    terms = np.random.default_rng(5).integers(0, 2**63, 200_000).astype(np.uint64)
+    heavy, light = terms[:50_000], terms[50_000:]
+    one, two = Sampler(1000).fingerprints([np.r_[heavy, heavy, light], terms])
+    assert likeness(one, two) == pytest.approx(200 / 250, abs=0.05)
+    one, two = Sampler(1000).fingerprints([np.r_[heavy, heavy, light], np.r_[heavy, heavy]])
+    assert likeness(one, two) == pytest.approx(100 / 250, abs=0.05)
+
+
 def test_each_document_meets_its_successor(spark):
     rng = random.Random(1)
     texts = {i * 7: " ".join(rng.choice("abcdefgh") + str(rng.randrange(50)) for _ in range(rng.randint(0, 60))) for i in range(300)}
