@@ -131,9 +131,9 @@ class Network:
             while to < len(texts) and total + len(texts[to]) <= CHUNK:
                 total, to = total + len(texts[to]), to + 1
             if to == at + 1 and total > CHUNK:
-                # A long text in overlapping pieces: the greatest answers stay the same.
-                pieces = [texts[at][i : i + CHUNK + max(WIDTHS) - 1] for i in range(0, total, CHUNK)]
-                pooled = np.max([self._pool([piece])[-1] for piece in pieces], axis=0)
+                # A long text in overlapping pieces: each but the last answers only where no filter reaches past its end.
+                pieces = [(texts[at][i : i + CHUNK + max(WIDTHS) - 1], CHUNK if i + CHUNK < total else None) for i in range(0, total, CHUNK)]
+                pooled = np.max([self._pool([piece])[-2][:own].max(axis=0) for piece, own in pieces], axis=0)
             else:
                 pooled = self._pool(texts[at:to])[-1]
             out[at:to] = pooled @ self.out + self.bias

@@ -71,3 +71,17 @@ def test_long_texts_score_like_their_pieces(monkeypatch):
     whole = network.logits([text])
     monkeypatch.setattr(toxicity, "CHUNK", 700)
     assert network.logits([text, text[:10]])[0] == pytest.approx(whole[0], rel=1e-4)
+
+
+def test_ends_of_pieces_are_no_ends_of_texts(monkeypatch):
+    network = toxicity.Network()
+    falling = toxicity.word_numbers("one two three four")
+    network.words[toxicity.split(falling)[0], 0] = [1, 0.75, 0.5, 0.25]
+    for weights in network.filters:
+        weights[:] = 0
+    # The filters of two words answer to a fall from a word to the next.
+    network.filters[1][0], network.filters[1][toxicity.DIMENSIONS] = 1, -1
+    text = np.r_[np.repeat(falling[:1], 3000), falling]
+    whole = network.logits([text])
+    monkeypatch.setattr(toxicity, "CHUNK", 700)
+    assert network.logits([text])[0] == pytest.approx(whole[0])
