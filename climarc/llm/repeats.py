@@ -33,6 +33,8 @@ SLICE = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 #: Blocks of equal text that a task compares at once; more are dealt into cells.
 GROUP_LIMIT = 200_000
+#: Letters, digits, apostrophes, hyphens, and all bytes of other characters.
+WORD_BYTES = np.array([byte > 127 or chr(byte).isalnum() or chr(byte) in "'-" for byte in range(256)])
 SUFFIX = "doc bigint, at bigint, first bigint, last bigint, key bigint, cover bigint"
 
 
@@ -242,7 +244,17 @@ def repeated_windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc": frame["doc"].to_numpy()[row], "first": start[row] + first, "last": start[row] + last - 1})
 
 
-def without_repeats(docs: DataFrame, length: int = 400, batches: int = 2, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of UTF-8 bytes start and stop.  Chinese and Japanese
+    characters count as a word each."""
+    inside = WORD_BYTES[data]
+    sign = (data >= 0xE3) & (data <= 0xE9)  # the first of such a character's three bytes
+    first = inside & (np.r_[True, ~inside[:-1]] | sign | np.r_[[False] * 3, sign[:-3]])
+    last = inside & np.r_[~inside[1:] | first[1:], True]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def without_repeats(docs: DataFrame, length: int = 400, batches: int = 2, doc_id: str = "doc_id", text: str = "text", over_words: int = 0) -> DataFrame:
     """``docs`` with columns ``kept`` (binary), ``removed`` and ``spans`` in
     place of the text.
 
@@ -251,7 +263,8 @@ def without_repeats(docs: DataFrame, length: int = 400, batches: int = 2, doc_id
     are judged on the texts as given and never reach over two texts.  ``kept``
     joins the other bytes, and may cut a character of several bytes; ``spans``
     counts the runs removed.  A null text counts as empty; shorter texts stay
-    as they are; a repeated row repeats its whole text."""
+    as they are; a repeated row repeats its whole text.  With ``over_words``,
+    only runs with more whole words than that are removed."""
     others = F.struct(*[name for name in docs.columns if name != text])
     rows = docs.select(others.alias("others"), row_key(doc_id, text).alias("doc"), utf8(text).alias("data"))
     index = SuffixIndex(length)
@@ -270,6 +283,12 @@ def without_repeats(docs: DataFrame, length: int = 400, batches: int = 2, doc_id
             np.add.at(depth, first, 1)
             np.add.at(depth, last + length, -1)
             gone = np.cumsum(depth[:-1]) > 0
+            if over_words:
+                begin, end = np.flatnonzero(np.diff(np.r_[False, gone, False])).reshape(-1, 2).T
+                starts, stops = word_bounds(np.frombuffer(text, np.uint8))
+                whole = np.searchsorted(stops, end, "right") - np.searchsorted(starts, begin)
+                for a, b in zip(begin[whole <= over_words], end[whole <= over_words]):
+                    gone[a:b] = False
             kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
             out.append((kept, len(text) - len(kept), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())))
         return pd.DataFrame(out, columns=["kept", "removed", "spans"])

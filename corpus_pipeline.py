@@ -28,8 +28,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without passages of 400 bytes that also stand elsewhere."""
-    cut = repeats.without_repeats(docs).withColumn("text", repeats.whole_characters("kept"))
+    """All documents, without passages of over 50 words that also stand
+    elsewhere; so many words have 200 bytes at least in ordinary prose."""
+    cut = repeats.without_repeats(docs, length=200, over_words=50).withColumn("text", repeats.whole_characters("kept"))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -1,4 +1,5 @@
 import os
+import random
 
 
 import corpus_pipeline
@@ -29,3 +30,13 @@ def test_odd_rows_pass_every_stage(spark, tmp_path, data_root):
         got = corpus_pipeline.run(spark, str(tmp_path))
         assert got.where("not exact").count() == 0
         assert got.where("doc_id = 3").count() == 0
+
+
+def test_repeats_of_over_50_words_are_cut(spark):
+    rng = random.Random(3)
+    words = lambda n, size: " ".join("".join(rng.choice("abcdefgh") for _ in range(size)) for _ in range(n))
+    passages = {51: words(51, 5), 50: words(50, 7)}
+    rows = [(10 * n + i, f"{words(80, 5)}. {passage}{end} {words(80, 5)}", "en", "a", 0) for n, passage in passages.items() for i, end in enumerate(".,")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert {i: passages[i // 10] in text for i, text in got.items()} == {510: False, 511: False, 500: True, 501: True}
