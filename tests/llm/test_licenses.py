@@ -52,3 +52,8 @@ def test_headers_name_their_own_version(spark):
     for row in find_notices(spark.createDataFrame(rows, SCHEMA)).collect():
         got.setdefault(row.doc_id, []).append(row.license)
     assert {i: " ".join(sorted(names)) for i, names in got.items()} == {i: names for i, _, names in rows}
+
+
+def test_no_short_notice_is_missed_by_chance(spark):
+    rows = [(i, f"Released under the MIT License. {i} {i * i} more {i}", "") for i in range(5000)]
+    assert find_notices(spark.createDataFrame(rows, SCHEMA)).where("first_word = 0").count() == 5000
