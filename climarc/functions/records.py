@@ -64,7 +64,7 @@ def reading(body: Column, day: int) -> Column:
     cut short by the line's end, not an integer, or -9999."""
     text = F.substring(body, SLOT_START + SLOT_WIDTH * (day - 1), 5)
     value = F.when((F.length(text) == 5) & text.rlike(_INTEGER_TEXT), F.trim(text).cast("int"))
-    return F.nullif(value, F.lit(MISSING))
+    return F.when(value != MISSING, value)
 
 
 def flag(body: Column, day: int, offset: int) -> Column:
@@ -81,6 +81,12 @@ def readings_array(body: Column) -> Column:
     return F.array(*[reading(body, d) for d in range(1, DAYS + 1)])
 
 
+def readings_digest(body: Column) -> Column:
+    """64-bit digest of the 31 readings, flags left out.  Hashing skips nulls,
+    so missing readings take part as -9999, which no reading can be."""
+    return F.xxhash64(*[F.coalesce(reading(body, d), F.lit(MISSING)) for d in range(1, DAYS + 1)])
+
+
 def flags_array(body: Column, offset: int) -> Column:
     return F.array(*[flag(body, d, offset) for d in range(1, DAYS + 1)])
 

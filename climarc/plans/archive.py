@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climarc.operators import aggregate as agg
-from climarc.operators import decode
+from climarc.operators import decode, deliveries
 from climarc.sources import inputs
 from climarc.sources.tables import TableStore
 
@@ -145,28 +145,11 @@ def duplicate_record_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-day-elements whose reading differs between delivered lines
-    of the same record, with the earliest and latest delivered values.
-
-    Every record line is expanded to its real calendar days; per day, the
-    distinct values (a missing reading counts as one value) and the first
-    and last value in (modified_at, batch_id, line_no) order are bounded
-    partial aggregates, so a record delivered many times is combined
-    map-side."""
-    records = decode.with_readings(decode.record_headers(inputs.dly_lines(spark, data_dir)))
-    days = records.select(
-        "station_id", "year", "month", "element", "modified_at", "batch_id", "line_no", "file",
-        F.posexplode("readings").alias("pos", "value"),
-    )
-    day = F.col("pos") + 1
-    month_days = F.day(F.last_day(F.make_date(F.col("year"), F.col("month"), F.lit(1))))
-    days = days.where((F.col("year") >= 1) & (day <= month_days)).withColumn("obs_date", F.make_date("year", "month", day))
-    order = F.struct("modified_at", "batch_id", "line_no", "file", "value")
-    agg_ = days.groupBy("station_id", "obs_date", "element").agg(
-        (F.count_distinct("value") + F.max(F.col("value").isNull().cast("int"))).cast("int").alias("n_versions"),
-        F.min(order).alias("first"),
-        F.max(order).alias("last"),
-    )
-    return agg_.where(F.col("n_versions") >= 2).select(
-        "station_id", "obs_date", "element", "n_versions",
-        F.col("first.value").alias("earliest_value"), F.col("last.value").alias("latest_value"),
-    )
+    of the same record, with the earliest and latest delivered values."""
+    return deliveries.revisions(decode.record_headers(inputs.dly_lines(spark, data_dir)))
+
+
+def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery: files, lines, blank and unusable lines, and records that
+    are new, repeated or revised."""
+    return deliveries.report(inputs.dly_lines(spark, data_dir))
