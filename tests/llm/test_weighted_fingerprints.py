@@ -1,11 +1,9 @@
-import hashlib
-import random
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from climarc.llm.weighted_fingerprints import Sampler, compare_edited, likeness
+from climarc.llm.weighted_fingerprints import Sampler, likeness, term_hashes, with_fingerprints
 
 
 def test_collisions_equal_generalised_jaccard():
@@ -26,27 +24,10 @@ def test_long_weighted_texts_keep_generalised_jaccard():
     assert likeness(one, two) == pytest.approx(100 / 250, abs=0.05)
 
 
-def test_each_document_meets_its_successor(spark):
-    rng = random.Random(1)
-    texts = {i * 7: " ".join(rng.choice("abcdefgh") + str(rng.randrange(50)) for _ in range(rng.randint(0, 60))) for i in range(300)}
-    texts |= {1: None, 2: "", 3: "Ä", 4: texts[7], 5: "word " * 30_000}
-    docs = spark.createDataFrame([(i, t, 0) for i, t in texts.items()], "doc_id bigint, text string, range int")
-    got = {r.doc_id: r for r in compare_edited(docs).collect()}
-    order = sorted(texts, reverse=True)
-    assert len(got) == len(order)
-    for at, after in zip(order, order[1:] + order[:1]):
-        own, other = texts[at] or "", texts[after] or ""
-        edited = own[: len(own) - len(own) // 2] + other[: len(own) // 2]
-        row = got[at]
-        assert (row.n_chars, row.edited_sha256) == (len(own), hashlib.sha256(edited.encode()).hexdigest())
-        same = [row.fingerprint[i : i + 8] == got[after].fingerprint[i : i + 8] for i in range(0, len(row.fingerprint), 8)]
-        assert row.near_next == pytest.approx(np.mean(same))
-    assert got[4].fingerprint == got[7].fingerprint != got[14].fingerprint
-
-
-def test_few_null_and_repeated_rows(spark):
-    schema = "doc_id bigint, text string"
-    assert compare_edited(spark.createDataFrame([], schema)).count() == 0
-    assert compare_edited(spark.createDataFrame([(9, "a b")], schema)).first().near_next == 1
-    rows = [(None, "n"), (3, "x y"), (3, "x y"), (8, "q")]
-    assert sorted(r.doc_id or 0 for r in compare_edited(spark.createDataFrame(rows, schema)).collect()) == [0, 3, 3, 8]
+def test_a_fingerprint_for_each_row(spark):
+    texts = ["a b c d e f g", "A b  c d e f g", None, "", "b"]
+    docs = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "text string, own int")
+    rows = {r.own: bytes(r.fingerprint) for r in with_fingerprints(docs, samples=8).collect()}
+    expected = Sampler(8).fingerprints([term_hashes((t or "").encode()) for t in texts])
+    assert rows == {i: row.tobytes() for i, row in enumerate(expected)}
+    assert rows[0] == rows[1] != rows[4] and rows[2] == rows[3] == bytes(32)
