@@ -13,6 +13,8 @@ waiting, so nothing is shuffled and a lost task is simply run again."""
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from climarc.llm.bpe import byte_letters
 from climarc.llm.shared import bound_batches
 
 #: Remainders that wait in a task until windows are filled, and that are left
@@ -31,32 +34,49 @@ from climarc.llm.shared import bound_batches
 WAITING, LEFT = 8192, 2048
 #: Encoded stretches between spaces that a worker remembers.
 REMEMBERED = 500_000
+#: Words of lower-case letters up to U+00FF, which normalising leaves as they are.
+PLAIN = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
+#: The marks that end a stretch, after such a letter.
+MARKS = rb"[!-/:-@[-`{-~]"
+FINAL_MARKS = re.compile(MARKS + rb"(?:(?<=[a-z]" + MARKS + rb")|(?<=\xc3[\x9f-\xb6\xb8-\xbf]" + MARKS + rb"))" + MARKS + rb"*(?=\s|\Z)")
+LETTERS = {byte: letter for letter, byte in byte_letters().items()}
 PIECE = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
 class WordEncoder:
-    """Token ids of whole texts, for vocabularies that drop white space.
+    """Token ids of whole texts, for vocabularies of lower-case letters that
+    drop white space.
 
-    Such a vocabulary never merges over a space, so the ids of a text are those
-    of its stretches between spaces, and each stretch is encoded once."""
+    Such a vocabulary never merges over a space, nor from letters to the marks
+    after them, so the ids of a text are those of its stretches in between, and
+    each stretch is encoded once.  Plain words go straight to the merges."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
-        if self._ids(["a b", "a", "b"])[0] != b"".join(self._ids(["a", "b"])):
-            raise ValueError("the vocabulary has tokens for white space")
+        if self._ids(b"A b!") != b"".join(map(self._ids, [b"a", b"b", b"!"])):
+            raise ValueError("the vocabulary has upper-case letters or tokens for white space")
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encode = self.tokenizer.encode
-        return [np.array(encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    def _ids(self, stretch: bytes) -> bytes:
+        if PLAIN.fullmatch(stretch):
+            ids = [token.id for token in self.tokenizer.model.tokenize(stretch.decode("latin-1").translate(LETTERS))]
+        else:
+            ids = self.tokenizer.encode(stretch.decode(), add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
     def __call__(self, text: str) -> bytes:
-        stretches = text.encode().split()
-        new = list({stretch for stretch in stretches if stretch not in self.known})
+        data = text.encode()
+        lower = data.lower()
+        if not any(name in lower for name in self.special):
+            data = FINAL_MARKS.sub(rb" \g<0>", lower)
+        stretches = data.split()
+        new = set(stretches).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
-            new = list(set(stretches))
-        self.known.update(zip(new, self._ids([stretch.decode() for stretch in new])))
+            new = set(stretches)
+        for stretch in new:
+            self.known[stretch] = self._ids(stretch)
         return b"".join(map(self.known.__getitem__, stretches))
 
 

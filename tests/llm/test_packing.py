@@ -26,7 +26,7 @@ def test_no_other_multiset_leaves_less_room():
 @pytest.mark.parametrize("capacity,partitions", [(16, 3), (2048, 1)])
 def test_every_token_lies_in_one_place_and_nothing_is_padded(spark, capacity, partitions):
     rng = random.Random(6)
-    marks = ["it's", "THE", "été", "́", "　", "\x1c", "\x85", "12,5", "a.b", "<|endoftext|>", "\U0001f600!", "\n\n", "Straße", "İx", "..."]
+    marks = ["it's", "THE", "été", "́", "　", "\x1c", "\x85", "12,5", "a.b", "<|endoftext|>", "\U0001f600!", "\n\n", "Straße", "İx", "...", "Dogs'", "a<|ENDOFTEXT|>", "e!?\u0338", "É!", "x_"]
     texts = [None, "", " \t ", "word " * 5000, "x" * 3000] + [rng.choice(["", " "]).join(rng.choices(marks, k=rng.randint(1, 90))) for _ in range(300)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id int, text string, start string").repartition(partitions)
     pieces = packing.pack(docs, PATH, capacity).collect()
