@@ -6,11 +6,11 @@ ones hold all that is asked of a phrase: how often it occurs, the totals of its
 parts, and the greatest count among its extensions, which tells whether a longer
 phrase subsumes it.
 
-A phrase is no more frequent than its parts.  So words are counted first, then
-the pairs of frequent words, then longer phrases all of whose pairs are frequent.
-What is frequent so far goes to the tasks as a sieve, a bit table of fixed size
-whatever the amount of text.  Chance hits in it cost some counting but change no
-result, as counts are exact."""
+A phrase is no more frequent than its pairs of words.  So pairs are counted
+first, by hashes that take few bytes each, and longer phrases only where all of
+their pairs may be frequent.  Which pairs those are goes to the tasks as a sieve,
+a bit table of fixed size whatever the amount of text.  Chance hits in it cost
+some counting but change no result, as phrases are counted by their words."""
 
 from __future__ import annotations
 
@@ -29,28 +29,12 @@ from climarc.llm.shared import bound_batches, stored
 
 PIECE_END = re.compile(rb"[.,;:!?\n-\r]")
 END = b"."
-#: Slots of the sieve (16 MB of bits), and what tells (a, b) from (b, a).
-SLOTS, TURN = 1 << 27, 0x5851F42D
+#: Hashes of pairs, slots of the sieve (16 MB of bits), and what tells (a, b)
+#: from (b, a).
+HASHES, SLOTS, TURN = 1 << 40, 1 << 27, 0x5851F42D
 STRIPE = "lang string, prefix string, following array<string>, counts array<bigint>"
 
 
-class Sieve:
-    """Which words, or pairs of words, may be frequent."""
-
-    def __init__(self, phrases: DataFrame):
-        first = F.when(F.col("prefix") == "", F.lit(0)).otherwise(F.crc32(F.col("prefix").cast("binary")))
-        slot = (first * TURN + F.crc32(F.col("following").cast("binary"))) % SLOTS + 1
-        parts = phrases.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-        bits = np.zeros((SLOTS >> 15, 4096), np.uint8)
-        for row in parts.toLocalIterator():
-            bits[row.part - 1] = np.frombuffer(row.bits, np.uint8)
-        self.bits = phrases.sparkSession.sparkContext.broadcast(bits.ravel())
-
-    def __call__(self, first: np.ndarray | int, second: np.ndarray) -> np.ndarray:
-        slot = (first * TURN + second) % SLOTS
-        return (self.bits.value[slot >> 3] >> (slot & 7) & 1).astype(bool)
-
-
 class Words:
     """The words of some texts of one language, numbered, with a mark between
     pieces."""
@@ -78,57 +62,66 @@ class Words:
         # The empty phrase stands for all words.
         return [("", np.r_[self.names[1:], [""]], np.r_[n, n.sum()])]
 
-    def pairs(self, frequent: Sieve) -> list:
-        good = frequent(0, self.codes)
-        good[0] = False
-        a, b = self.order[:-1], self.order[1:]
-        both = good[a] & good[b]
-        return self.stripes(self.names, a[both], b[both])[0]
-
-    def longer(self, frequent: Sieve, most: int) -> list:
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each two words' hash; and where both lie in one piece."""
         a, b = self.order[:-1], self.order[1:]
-        good = (a > 0) & (b > 0) & frequent(self.codes[a], self.codes[b])
-        at = np.flatnonzero(good[:-1] & good[1:])
-        _, names, phrase = self.stripes(self.names, a[at], b[at])
-        found = []
-        for size in range(3, most + 1):
+        return (self.codes[a] * TURN + self.codes[b]) % HASHES, (a > 0) & (b > 0)
+
+    def phrases(self, sieve: np.ndarray, most: int) -> list:
+        """The stripes of phrases of two to ``most`` words."""
+        pairs, inside = self.pairs()
+        slot = pairs % SLOTS
+        good = np.r_[inside & (sieve[slot >> 3] >> (slot & 7) & 1).astype(bool), False]
+        at = np.flatnonzero(good)
+        names, phrase, found = self.names, self.order[at], []
+        for size in range(2, most + 1):
             stripes, names, phrase = self.stripes(names, phrase, self.order[at + size - 1])
             found += stripes
-            on = np.flatnonzero((at + size - 1 < len(good)) & good[np.minimum(at + size - 1, len(good) - 1)])
+            on = good[at + size - 1]
             at, phrase = at[on], phrase[on]
         return found
 
 
-def merged(texts: DataFrame, least: int, find) -> DataFrame:
-    """(lang, prefix, following, n) of phrases that occur ``least`` times, from
-    the stripes that ``find`` counts in the ``Words`` of each batch."""
+def pair_sieve(texts: DataFrame, least: int) -> np.ndarray:
+    """Bits that are set for all pairs of words that occur ``least`` times."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for lang, data in frame.groupby("lang")["data"]:
-                stripes = find(Words(list(data)))
-                yield pd.DataFrame([(lang, *stripe) for stripe in stripes], columns=["lang", "prefix", "following", "counts"])
+            pairs, inside = Words(list(frame["data"])).pairs()
+            pair, n = np.unique(pairs[inside], return_counts=True)
+            yield pd.DataFrame({"pair": pair, "n": n})
 
-    counted = texts.mapInPandas(run, STRIPE)
-    entry = F.explode(F.arrays_zip("following", "counts")).alias("entry")
-    entries = counted.select("lang", "prefix", entry).select("lang", "prefix", "entry.following", "entry.counts")
-    return entries.groupBy("lang", "prefix", "following").agg(F.sum("counts").alias("n")).where(F.col("n") >= least)
+    counted = texts.select("data").mapInPandas(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    slot = F.col("pair") % SLOTS + 1
+    parts = counted.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(slot).alias("part"))
+    bits = np.zeros((SLOTS >> 15, 4096), np.uint8)
+    for row in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toLocalIterator():
+        bits[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    return bits.ravel()
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, most_words: int = 5, text: str = "text", lang: str = "lang") -> DataFrame:
     """(lang, size, phrase, n, prefix): all phrases of up to ``most_words``
     words that occur ``least`` times in their language, with their counts.  The
     phrase of size 0 stands for all words."""
-    bound_batches(docs.sparkSession)
+    spark = docs.sparkSession
+    bound_batches(spark)
     texts = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).cast("binary").alias("data"))
-    words = stored(merged(texts, least, lambda found: found.single()), "frequent-words")
-    sieve = Sieve(words)
-    pairs = stored(merged(texts, least, lambda found: found.pairs(sieve)), "frequent-pairs")
-    finer = Sieve(pairs)
-    longer = stored(merged(texts, least, lambda found: found.longer(finer, most_words)), "frequent-phrases")
+    sieve = spark.sparkContext.broadcast(pair_sieve(texts, least))
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for own, data in frame.groupby("lang")["data"]:
+                words = Words(list(data))
+                stripes = words.single() + words.phrases(sieve.value, most_words)
+                yield pd.DataFrame([(own, *stripe) for stripe in stripes], columns=["lang", "prefix", "following", "counts"])
+
+    entry = F.explode(F.arrays_zip("following", "counts")).alias("entry")
+    entries = texts.mapInPandas(run, STRIPE).select("lang", "prefix", entry).select("lang", "prefix", "entry.following", "entry.counts")
+    merged = entries.groupBy("lang", "prefix", "following").agg(F.sum("counts").alias("n")).where(F.col("n") >= least)
     phrase = F.ltrim(F.concat_ws(" ", "prefix", "following"))
     size = F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " ")))
-    return words.unionByName(pairs).unionByName(longer).select("lang", size.alias("size"), phrase.alias("phrase"), "n", "prefix")
+    return merged.select("lang", size.alias("size"), phrase.alias("phrase"), "n", "prefix")
 
 
 def exact(column: str) -> Column:
