@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from climarc.operators import aggregate as agg
 from climarc.operators import climate as cl
 from climarc.operators import daily as dl
-from climarc.operators import decode
+from climarc.operators import decode, indices, quality
 from climarc.plans import archive
 from climarc.sources import inputs
 from climarc.sources.tables import TableStore
@@ -160,3 +160,18 @@ def snow_depth_normals(spark, data_dir):
 def station_extreme_return_levels(spark, data_dir):
     """20-year return level of the yearly maximum temperature per station."""
     return cl.station_extreme_return_levels(_daily(spark, data_dir))
+
+
+def drought_index(spark, data_dir, months: int = 3):
+    """Standardised precipitation index of every station and month."""
+    return indices.drought_index(_monthly(spark, data_dir), months)
+
+
+def warm_day_cold_night_shares(spark, data_dir):
+    """Yearly shares of unusually warm days and cold nights per station."""
+    return indices.warm_day_cold_night_shares(_daily(spark, data_dir))
+
+
+def daily_quality_checks(spark, data_dir):
+    """Temperature readings that contradict others of their station."""
+    return quality.failed_checks(_daily(spark, data_dir))
