@@ -54,7 +54,7 @@ def valid_messages(feed: DataFrame, stations: DataFrame) -> DataFrame:
             "station_id",
             "obs_date",
             normalized_element(F.col("element")).alias("element"),
-            F.nullif(F.col("value"), F.lit(-9999)).alias("value"),
+            F.when(F.col("value") != -9999, F.col("value")).alias("value"),
             "mflag",
             "qflag",
             "sflag",
@@ -103,15 +103,15 @@ def resend_report(valid: DataFrame) -> DataFrame:
 def merge_into_daily(daily: DataFrame, current: DataFrame) -> DataFrame:
     """Feed readings take precedence over the archive: a null feed value
     deletes the archive row, any other feed value replaces or inserts it
-    (origin 'feed'); untouched archive rows keep origin 'archive'."""
-    a = daily.select(*KEY, "value", "mflag", "qflag", "sflag").alias("a")
+    (origin 'feed'); other rows stay as they are."""
+    a = daily.select(*KEY, "value", "mflag", "qflag", "sflag", "origin").alias("a")
     f = current.select(*KEY, "value", "mflag", "qflag", "sflag").withColumn("in_feed", F.lit(True)).alias("f")
     joined = a.join(f, KEY, "full_outer")
     from_feed = F.col("f.in_feed").isNotNull()
     out = joined.where(~from_feed | F.col("f.value").isNotNull()).select(
         *KEY,
         *[F.when(from_feed, F.col(f"f.{c}")).otherwise(F.col(f"a.{c}")).alias(c) for c in ("value", "mflag", "qflag", "sflag")],
-        F.when(from_feed, F.lit("feed")).otherwise(F.lit("archive")).alias("origin"),
+        F.when(from_feed, F.lit("feed")).otherwise(F.col("a.origin")).alias("origin"),
     )
     return out
 

@@ -32,11 +32,10 @@ def _monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_observations(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """One row per station, day and element with a reading and its flags,
-    stored as a table partitioned by year."""
+    stored as a table divided by year, beside where each reading came from."""
     store = store or TableStore.for_inputs(spark, data_dir)
-    daily = _daily(spark, data_dir).withColumn("year", F.year("obs_date"))
-    stored = store.write("daily_observations", daily, partition_by=["year"])
-    return stored.select(*dl.DAILY_COLUMNS)
+    daily = _daily(spark, data_dir).withColumn("origin", F.lit("archive"))
+    return store.write("daily_observations", daily, layout="year:obs_date").select(*dl.DAILY_COLUMNS)
 
 
 def station_inventory(spark, data_dir):

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from climarc.operators import aggregate as agg
 from climarc.operators import feed as fd
-from climarc.plans.climate import current_daily
+from climarc.plans.climate import current_daily, daily_observations
 from climarc.plans.stations import parsed_stations
 from climarc.sources import inputs
 from climarc.sources.tables import TableStore
 
 MESSAGE_LOG = "feed_messages"
 CURRENT = "feed_current"
+DAILY = "daily_observations"
 
 
 def valid_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,18 +27,19 @@ def upsert_current(store: TableStore, valid_batch: DataFrame, log: str = MESSAGE
 
     New message ids are appended to a message log first; the keys the batch
     touches are then recomputed from the log and replace their rows in the
-    stored table.  Replaying a batch (a retry, a restart) adds nothing to
-    the log and recomputes the same rows, so it changes nothing.  Returns
-    the stored table."""
-    stored_log = store.read_log(log)
-    fresh = valid_batch if stored_log is None else valid_batch.join(stored_log.select("msg_id"), "msg_id", "left_anti")
-    store.append(log, fresh.dropDuplicates(["msg_id"]))
+    stored table.  Both are divided into buckets of stations, and only those of
+    the batch are read and written.  Replaying a batch (a retry, a restart) adds
+    nothing to the log and recomputes the same rows, so it changes nothing.
+    Returns the stored table."""
+    layout = "bucket:station_id"
+    touched, logged = store.touched(valid_batch, layout), store.version(log)
+    fresh = valid_batch.dropDuplicates(["msg_id"])
+    if logged.number:
+        fresh = fresh.join(store.read(log, touched, logged).select("msg_id"), "msg_id", "left_anti")
+    store.append(log, fresh.select(*valid_batch.columns), layout, after=logged)
     keys = valid_batch.select(*fd.KEY).distinct()
-    recomputed = fd.current_readings(store.read_log(log).join(keys, fd.KEY, "left_semi"))
-    if store.exists(table):
-        kept = store.read(table).join(keys, fd.KEY, "left_anti")
-        recomputed = kept.unionByName(recomputed)
-    return store.write(table, recomputed.select(*fd.CURRENT_COLUMNS))
+    recomputed = fd.current_readings(store.read(log, touched).join(keys, fd.KEY, "left_semi"))
+    return store.replace_keys(table, recomputed.select(*fd.CURRENT_COLUMNS), keys, fd.KEY, layout)
 
 
 def feed_current_observations(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -63,28 +65,18 @@ def feed_resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fd.resend_report(valid_feed(spark, data_dir))
 
 
-def _archive_daily_for(spark: SparkSession, data_dir: str, current: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(daily rows of the years the feed touches, the other daily rows).
-
-    The feed covers a short recent span; only those years of the archive
-    take part in the merge join, the rest passes through unshuffled.  The
-    list of years is bounded by the calendar."""
-    years = [r[0] for r in current.select(F.year("obs_date")).distinct().collect()]
-    lines = inputs.dly_lines(spark, data_dir)
-    in_years = F.substring("line", 12, 4).isin([f"{year:04d}" for year in years])
-    return current_daily(lines.where(in_years)), current_daily(lines.where(~in_years))
-
-
 def merge_feed_into_daily(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Daily observations with the feed's current readings merged in."""
+    """Merge the feed's current readings into the stored daily observations,
+    which are stored first if they aren't yet.  Only the years that the feed
+    covers are read and rewritten."""
     store = store or TableStore.for_inputs(spark, data_dir)
+    if not store.exists(DAILY):
+        daily_observations(spark, data_dir, store)
     current = fd.current_readings(valid_feed(spark, data_dir))
-    touched, untouched = _archive_daily_for(spark, data_dir, current)
-    merged = fd.merge_into_daily(touched, current).unionByName(
-        untouched.select(*fd.KEY, "value", "mflag", "qflag", "sflag", F.lit("archive").alias("origin"))
-    )
-    stored = store.write("merged_daily", merged.withColumn("year", F.year("obs_date")), partition_by=["year"])
-    return stored.select(*fd.KEY, "value", "mflag", "qflag", "sflag", "origin")
+    before, years = store.version(DAILY), store.touched(current, "year:obs_date")
+    merged = fd.merge_into_daily(store.read(DAILY, years, before), current)
+    after = store.replace_parts(DAILY, merged, "year:obs_date", years, before)
+    return store.read(DAILY, version=after).select(*fd.KEY, "value", "mflag", "qflag", "sflag", "origin")
 
 
 def provisional_station_year(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
@@ -92,7 +84,7 @@ def provisional_station_year(spark: SparkSession, data_dir: str, year: int = 202
     current = fd.current_readings(valid_feed(spark, data_dir)).where(F.year("obs_date") == year)
     # The year is part of a record's key, so other years' lines can go before they are compacted.
     daily = current_daily(inputs.dly_lines(spark, data_dir).where(F.substring("line", 12, 4) == f"{year:04d}"))
-    merged = fd.merge_into_daily(daily, current)
+    merged = fd.merge_into_daily(daily.withColumn("origin", F.lit("archive")), current)
     values = fd.daily_values(merged)
     return agg.station_year_wide(values).select("station_id", "year", "tmax", "tmin", "tavg", "prcp", "snwd")
 
@@ -100,8 +92,10 @@ def provisional_station_year(spark: SparkSession, data_dir: str, year: int = 202
 def feed_archive_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings in both feed and archive whose current values differ."""
     current = fd.current_readings(valid_feed(spark, data_dir))
-    touched, _ = _archive_daily_for(spark, data_dir, current)
-    return fd.disagreements(touched, current)
+    # The feed covers a short recent span; the list of its years is bounded by the calendar.
+    years = [f"{row[0]:04d}" for row in current.select(F.year("obs_date")).distinct().collect()]
+    lines = inputs.dly_lines(spark, data_dir).where(F.substring("line", 12, 4).isin(years))
+    return fd.disagreements(current_daily(lines), current)
 
 
 def feed_station_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,43 +1,71 @@
-"""Stored result tables.
+"""Stored result tables that batches can change in part.
 
-A stored table is a folder of immutable Parquet snapshots under a shared
-root (by default below ``spark.checkpoint.dir``)::
+A table is a folder under a shared root (by default below
+``spark.checkpoint.dir``) with Parquet folders and a list of versions::
 
-    <root>/<table>/v<number>/part-*.parquet + _SUCCESS
+    <root>/<table>/<write>/...            what one write brought
+    <root>/<table>/_versions/<number>     the parts of the table as of then
 
-Writing a table adds a snapshot; reading takes the newest snapshot that Spark
-committed (it holds ``_SUCCESS``).  A job that dies half-way leaves only an
-uncommitted folder that readers skip, so a rerun produces the same stored
-rows, and a job may read a table and store its new version in one go
-(current records, merges and upserts do exactly that).  Written snapshots
-also cut the lineage of long jobs: later stages read files, not a plan.
-"""
+A version names the files' folders, by part: a bucket of a key, or a year.  A
+batch writes the parts that it touches into a new folder, and the next version
+takes the other parts from where they are.  A version appears in one step, and
+only if nobody else took its number, so a job that dies half-way changes nothing,
+and of two jobs that build on the same version one fails.  Readers keep the files
+of the version they started with."""
 
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 import time
+import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from climarc.session import shared_dir
 
+#: Buckets of a table that is divided by a key; at 100 TB a bucket is still
+#: rewritten by many tasks, as files within it are split.
+BUCKETS = 64
+PART = "_part"
+WHOLE = ""
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+class ConcurrentWrite(RuntimeError):
+    """Someone else stored a version while this one was being made."""
+
+
+class Version(NamedTuple):
+    number: int
+    layout: str
+    schema: StructType | None
+    parts: dict[str, list[str]]
+
+
+def part_of(layout: str) -> Column:
+    """``year:<date column>`` or ``bucket:<key column>`` as an expression."""
+    kind, column = layout.split(":")
+    return F.year(column) if kind == "year" else F.pmod(F.xxhash64(column), F.lit(BUCKETS)).cast("int")
 
 
 class TableStore:
-    """Snapshot tables below one root folder."""
+    """Tables below one root folder.
+
+    Files that later versions no longer need are removed ``keep_seconds`` after
+    they were replaced, so give it more than the longest job that reads them.
+    A store removes only what it wrote itself."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep_seconds: float = 86_400):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep_seconds = keep_seconds
+        self.written: dict[str, dict[str, float | None]] = {}
 
     @classmethod
     def for_inputs(cls, spark: SparkSession, data_dir: str) -> TableStore:
@@ -51,98 +79,153 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def snapshots(self, name: str) -> list[str]:
-        """Committed snapshot folders of ``name``, oldest first."""
-        fs, table = _hadoop_fs(self.spark, self.path(name))
-        if not fs.exists(table):
-            return []
-        out = []
-        for status in fs.listStatus(table):
-            p = status.getPath()
-            if status.isDirectory() and p.getName().startswith("v"):
-                if fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-                    out.append(p.toString())
-        return sorted(out)
+    def _hadoop(self, path: str):
+        target = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), target
+
+    def _names(self, path: str) -> list[str]:
+        fs, folder = self._hadoop(path)
+        return [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+
+    def version(self, name: str) -> Version:
+        """The newest version; number 0 if there is none."""
+        numbers = [int(x) for x in self._names(f"{self.path(name)}/_versions") if x.isdigit()]
+        if not numbers:
+            return Version(0, WHOLE, None, {})
+        fs, file = self._hadoop(f"{self.path(name)}/_versions/{max(numbers)}")
+        stream = fs.open(file)
+        try:
+            content = json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+        return Version(max(numbers), content["layout"], StructType.fromJson(content["schema"]), content["parts"])
+
+    def _commit(self, name: str, new: Version) -> None:
+        """Store ``new`` unless its number is taken."""
+        content = json.dumps({"layout": new.layout, "schema": new.schema.jsonValue(), "parts": new.parts})
+        jvm, versions = self.spark.sparkContext._jvm, f"{self.path(name)}/_versions"
+        fs, draft = self._hadoop(f"{versions}/draft-{uuid.uuid4().hex}")
+        out = fs.create(draft)
+        out.write(content.encode())
+        out.close()
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(draft.toUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        keep = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        keep[0] = jvm.org.apache.hadoop.fs.Options.Rename.NONE
+        try:
+            context.rename(draft, self._hadoop(f"{versions}/{new.number}")[1], keep)
+        except Py4JJavaError as error:
+            fs.delete(draft, False)
+            if "FileAlreadyExistsException" in str(error.java_exception):
+                raise ConcurrentWrite(f"{name}: version {new.number} was stored by another job") from error
+            raise
+        self._tidy(name, new)
+
+    def _tidy(self, name: str, current: Version) -> None:
+        """Remove own files that were replaced long enough ago."""
+        own, now = self.written.setdefault(name, {}), time.time()
+        needed = {folder for folders in current.parts.values() for folder in folders}
+        for folder in [x for x in own if x not in needed]:
+            own[folder] = own[folder] or now
+            if now - own[folder] >= self.keep_seconds:
+                fs, path = self._hadoop(f"{self.path(name)}/{folder}")
+                fs.delete(path, True)
+                del own[folder]
+
+    def _store_files(self, name: str, df: DataFrame, layout: str, order_by: Sequence[str] | None = None) -> dict[str, list[str]]:
+        """Write ``df`` into a new folder; the folders of its parts."""
+        folder = uuid.uuid4().hex
+        target = f"{self.path(name)}/{folder}"
+        if not layout:
+            (df.orderBy(*order_by) if order_by else df).write.parquet(target)
+            parts = {WHOLE: [folder]}
+        else:
+            # Gathers each part in few files, and splits large ones.
+            dealt = df.withColumn(PART, part_of(layout)).hint("rebalance", PART)
+            (dealt.sortWithinPartitions(PART, *order_by) if order_by else dealt).write.partitionBy(PART).parquet(target)
+            parts = {x.split("=")[1]: [f"{folder}/{x}"] for x in self._names(target) if x.startswith(PART)}
+        self.written.setdefault(name, {}).update({x: None for folders in parts.values() for x in folders})
+        return parts
 
     def exists(self, name: str) -> bool:
-        return bool(self.snapshots(name))
-
-    def _committed(self, name: str, prefix: str) -> list[str]:
-        fs, table = _hadoop_fs(self.spark, self.path(name))
-        if not fs.exists(table):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        out = []
-        for status in fs.listStatus(table):
-            p = status.getPath()
-            if status.isDirectory() and p.getName().startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-                out.append(p.toString())
-        return sorted(out)
-
-    def append(self, name: str, df: DataFrame) -> None:
-        """Add ``df`` as a new committed segment of the log table ``name``."""
-        df.write.mode("errorifexists").parquet(f"{self.path(name)}/s{time.time_ns():020d}")
-
-    def read_log(self, name: str) -> DataFrame | None:
-        """All committed segments of the log table ``name`` (None if none)."""
-        segments = self._committed(name, "s")
-        return self.spark.read.parquet(*segments) if segments else None
-
-    def read(self, name: str) -> DataFrame:
-        snaps = self.snapshots(name)
-        if not snaps:
+        return self.version(name).number > 0
+
+    def read(self, name: str, parts: Sequence[str] | None = None, version: Version | None = None) -> DataFrame:
+        """The table's rows, or those of some parts."""
+        version = version or self.version(name)
+        if not version.number:
             raise FileNotFoundError(f"no stored table {name!r} under {self.root}")
-        return self.spark.read.parquet(snaps[-1])
-
-    def _next_version(self, name: str) -> int:
-        """One more than any snapshot begun so far; clocks play no part."""
-        fs, table = _hadoop_fs(self.spark, self.path(name))
-        begun = [p.getPath().getName() for p in fs.listStatus(table)] if fs.exists(table) else []
-        return max([int(x[1:]) for x in begun if re.fullmatch(r"v[0-9]+", x)], default=0) + 1
-
-    def write(
-        self,
-        name: str,
-        df: DataFrame,
-        *,
-        order_by: Sequence[str] | None = None,
-        partition_by: Sequence[str] | None = None,
-    ) -> DataFrame:
-        """Store ``df`` as the new snapshot of ``name`` and return the stored rows.
-
-        ``order_by`` writes the rows in key order (a range-partitioned sort,
-        so every file holds a key range and files follow each other in
-        order).  ``partition_by`` lays the snapshot out in Hive-style folders."""
-        target = f"{self.path(name)}/v{self._next_version(name):020d}"
-        out = df.orderBy(*order_by) if order_by else df
-        if partition_by:
-            # Gathers each partition in few files, and splits large ones.
-            out = out.hint("rebalance", *partition_by)
-        writer = out.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
-        return self.spark.read.parquet(target)
+        chosen = version.parts if parts is None else {x: version.parts.get(x, []) for x in parts}
+        paths = [f"{self.path(name)}/{folder}" for folders in chosen.values() for folder in folders]
+        return self.spark.read.schema(version.schema).parquet(*paths) if paths else self.spark.createDataFrame([], version.schema)
+
+    def write(self, name: str, df: DataFrame, *, order_by: Sequence[str] | None = None, layout: str = WHOLE) -> DataFrame:
+        """Replace the whole table by ``df`` and return the stored rows.
+
+        ``order_by`` writes the rows in key order: over the whole table, or
+        within each part of a ``layout``."""
+        parts = self._store_files(name, df, layout, order_by)
+        while True:
+            new = Version(self.version(name).number + 1, layout, df.schema, parts)
+            try:
+                self._commit(name, new)
+                return self.read(name, version=new)
+            except ConcurrentWrite:
+                continue  # this write doesn't build on what the other one stored
+
+    def append(self, name: str, df: DataFrame, layout: str = WHOLE, after: Version | None = None) -> DataFrame:
+        """Add rows and return the stored ones.  With ``after``, fail if that is
+        no longer the newest version."""
+        added = self._store_files(name, df, layout)
+        while True:
+            old = after or self.version(name)
+            parts = {x: old.parts.get(x, []) + added.get(x, []) for x in {**old.parts, **added}}
+            new = Version(old.number + 1, layout, old.schema or df.schema, parts)
+            try:
+                self._commit(name, new)
+                return self.read(name, version=new)
+            except ConcurrentWrite:
+                if after:
+                    raise
+
+    def touched(self, keys: DataFrame, layout: str) -> list[str]:
+        """The parts that ``keys`` lie in: buckets, or years of the calendar."""
+        return [str(row[0]) for row in keys.select(part_of(layout)).distinct().collect()]
+
+    def replace_parts(self, name: str, df: DataFrame, layout: str, parts: Sequence[str], after: Version) -> Version:
+        """Put ``df`` in place of ``parts``; other parts keep their files.  Fails
+        if ``after`` is no longer the newest version."""
+        fresh = self._store_files(name, df, layout)
+        kept = {x: folders for x, folders in after.parts.items() if x not in parts}
+        new = Version(after.number + 1, layout, after.schema or df.schema, kept | fresh)
+        self._commit(name, new)
+        return new
+
+    def replace_keys(self, name: str, fresh: DataFrame, keys: DataFrame, key: Sequence[str], layout: str) -> DataFrame:
+        """Replace the rows of ``keys`` by ``fresh``, rewriting only the parts
+        they lie in, and return the stored rows.  A table that was stored in
+        another layout is rewritten once."""
+        old = self.version(name)
+        parts = self.touched(keys, layout)
+        if old.number:
+            same = old.layout == layout
+            parts = parts if same else list(old.parts)
+            rest = self.read(name, parts if same else None, old).join(keys.select(*key), list(key), "left_anti")
+            fresh = rest.unionByName(fresh)
+        return self.read(name, version=self.replace_parts(name, fresh, layout, parts, old))
 
 
 def append_rows(store: TableStore, name: str, df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Append ``df`` to the stored table ``name`` and return the stored rows.
 
-    The whole load is refused before anything is written when a column is
-    null, a key repeats inside the load, or a key is already stored -- with
-    one exception that makes a retried load safe: if every row of the load
-    is already stored unchanged, nothing is written and the stored rows are
-    returned."""
+    The whole load is refused before anything is stored when a column is null,
+    a key repeats inside the load, or a key is already stored.  Of two loads at
+    the same time one fails."""
+    before = store.version(name)
     nulls = df.where(F.greatest(*[F.col(c).isNull() for c in df.columns])).limit(1).count()
     if nulls:
         raise ValueError(f"{name}: refusing to append rows with nulls")
     if df.groupBy(*key).count().where("count > 1").limit(1).count():
         raise ValueError(f"{name}: refusing to append repeated keys")
-    if not store.exists(name):
-        return store.write(name, df, order_by=list(key))
-    stored = store.read(name)
-    if df.join(stored, list(key), "left_semi").limit(1).count():
-        if df.exceptAll(stored).limit(1).count() == 0:
-            return stored
+    if before.number and df.join(store.read(name, version=before), list(key), "left_semi").limit(1).count():
         raise ValueError(f"{name}: refusing to append, a key is already stored")
-    return store.write(name, stored.unionByName(df), order_by=list(key))
+    return store.append(name, df, after=before)

@@ -83,7 +83,7 @@ def test_merge_into_daily(spark):
     daily = spark.createDataFrame(
         [("XQ1", D, "TMAX", 90, None, None, "S"), ("XQ2", D, "PRCP", 3, None, None, "S"), ("XQ2", D, "SNWD", 7, None, None, "S")],
         "station_id string, obs_date date, element string, value int, mflag string, qflag string, sflag string",
-    )
+    ).withColumn("origin", F.lit("archive"))
     current = spark.createDataFrame(
         [("XQ1", D, "TMAX", 120, None, None, "a"), ("XQ2", D, "PRCP", None, None, None, None), ("XQ2", D, "TMIN", 5, None, None, None)],
         "station_id string, obs_date date, element string, value int, mflag string, qflag string, sflag string",
@@ -97,12 +97,13 @@ def test_merge_into_daily(spark):
 def test_append_refuses_stored_ids(spark, store):
     rows = spark.createDataFrame([("A", 1.0, 2.0, "X")], "station_id string, latitude double, longitude double, name string")
     append_rows(store, "stations", rows, ["station_id"])
-    # The same load again is already applied: nothing changes.
-    assert append_rows(store, "stations", rows, ["station_id"]).count() == 1
-    changed = spark.createDataFrame([("A", 1.5, 2.0, "X")], "station_id string, latitude double, longitude double, name string")
     with pytest.raises(ValueError):
-        append_rows(store, "stations", changed, ["station_id"])
-    assert store.read("stations").count() == 1
+        append_rows(store, "stations", rows, ["station_id"])
+    more = rows.withColumn("station_id", F.lit("B"))
+    assert append_rows(store, "stations", more, ["station_id"]).count() == 2
+    with pytest.raises(ValueError):
+        append_rows(store, "stations", more.union(rows.withColumn("station_id", F.lit("C"))), ["station_id"])
+    assert store.read("stations").count() == 2
 
 
 def test_jdbc_round_trip(spark):
