@@ -1,9 +1,14 @@
 """Finding licence notices in texts, with DataFrame functions only.
 
-Texts and notices are cut into shingles of five words.  Every shingle of a text
-that some notice has is looked up by its hash, so none is missed.  A notice is
-found where enough of its shingles stand together in about its own order; where
-versions of a licence compete for the same words, the best match wins.
+Texts and notices are cut into overlapping windows of five words.  A MinHash row
+is the least of a window's words in an order of its own, and a band joins several
+rows; a text and a notice that agree in some band of some window are a candidate.
+A notice counts only with most of its five-word shingles, so at least one window
+of it stands in the text unchanged, and equal windows agree in every band.
+
+For the notices retrieved, exact shingles decide.  A notice is found where enough
+of its shingles stand together in about its own order; where versions of a licence
+compete for the same words, the best match wins.
 
 A full licence text is told by its title and by passages that set it apart from
 other licences, so a part of a text that holds none of these isn't found."""
@@ -114,6 +119,9 @@ NOTICES = {
     "CC-BY-NC-ND-4.0": creative_commons("Attribution-NonCommercial-NoDerivatives", "BY-NC-ND"),
 }
 SHINGLE_WORDS = 5
+#: With three rows a band tells apart most windows that share only common words;
+#: with two bands, half of those with one word of five changed are retrieved too.
+BANDS, ROWS = 2, 3
 #: Words of a text that are looked at together when matches compete.
 CELL = 32
 
@@ -130,6 +138,30 @@ def shingle_hashes(column: str) -> Column:
     return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), one))
 
 
+def banded(rows: DataFrame, *keep: str) -> DataFrame:
+    """A row for each window of the array ``words``, with its bands ``b0``, ``b1``, ..."""
+    codes = rows.where(F.size("words") >= SHINGLE_WORDS).select(*keep, F.transform("words", lambda word: F.xxhash64(word)).alias("codes"))
+    cut = lambda at: F.struct(*[F.get(F.col("codes"), at + k).alias(f"w{k}") for k in range(SHINGLE_WORDS)])
+    windows = codes.select(*keep, F.inline(F.transform(F.sequence(F.lit(0), F.size("codes") - SHINGLE_WORDS), cut)))
+    row = lambda order: F.least(*[F.xxhash64(F.lit(order), f"w{k}") for k in range(SHINGLE_WORDS)])
+    return windows.select(*keep, *[F.xxhash64(*[row(band * ROWS + i) for i in range(ROWS)]).alias(f"b{band}") for band in range(BANDS)])
+
+
+def retrieved(rows: DataFrame, notices: DataFrame) -> DataFrame:
+    """(doc, notice) for the notices that agree with a text in some band.
+
+    The bands of all notices are a constant of a few thousand numbers."""
+    keys = banded(notices, "notice").select("notice", F.posexplode(F.array(*[f"b{band}" for band in range(BANDS)])).alias("band", "value")).distinct()
+    known: dict[int, set[int]] = {}
+    for row in keys.collect():
+        known.setdefault(row.band, set()).add(row.value)
+    agrees = F.lit(False)
+    for band, values in known.items():
+        agrees = agrees | F.col(f"b{band}").isin(list(values))
+    near = banded(rows, "doc").where(agrees).select("doc", F.posexplode(F.array(*[f"b{band}" for band in range(BANDS)])).alias("band", "value"))
+    return near.join(F.broadcast(keys), ["band", "value"]).select("doc", "notice").distinct()
+
+
 def find_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, containment: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, license, containment, first_word) for each licence that a text
     has a notice of.
@@ -152,15 +184,17 @@ def find_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, conta
     size = F.size(F.array_distinct("hashes")).alias("size")
     keys = known.join(F.broadcast(rivals), "notice").select("notice", "license", "rivals", size, F.posexplode("hashes").alias("place", "hash"))
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), row_key(doc_id, text).alias("doc"), words(text).alias("words"))
-    rows = rows.select("doc_id", "doc", shingle_hashes("words").alias("hashes"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), row_key(doc_id, text).alias("doc"), F.col(text).alias("text"))
     numbered = F.transform("hashes", lambda value, at: F.struct(at.alias("at"), value.alias("hash")))
     wanted = sorted(set().union(*own.values()))
-    hits = rows.select("doc_id", "doc", F.inline(F.filter(numbered, lambda x: x["hash"].isin(wanted))))
+    candidates = stored(retrieved(rows.select("doc", words("text").alias("words")), known), "retrieved-notices")
+    held = rows.join(candidates.select("doc").distinct(), "doc", "left_semi")
+    held = held.withColumn("words", words("text")).withColumn("hashes", shingle_hashes("words"))
+    hits = held.select("doc_id", "doc", F.inline(F.filter(numbered, lambda x: x["hash"].isin(wanted))))
 
     # Where the notice would start; starts up to half a notice apart share a slot.
     slot = F.floor((F.col("at") - F.col("place")) / F.ceil(F.col("size") / 4))
-    placed = hits.join(F.broadcast(keys), "hash").withColumn("slot", F.explode(F.array(slot, slot - 1, slot - 2)))
+    placed = hits.join(F.broadcast(keys), "hash").join(candidates, ["doc", "notice"], "left_semi").withColumn("slot", F.explode(F.array(slot, slot - 1, slot - 2)))
     found = placed.groupBy("doc_id", "doc", "notice", "license", "rivals", "size", "slot").agg(F.size(F.collect_set("hash")).alias("found"), F.min("at").alias("first"), F.max("at").alias("last"))
     found = found.withColumn("containment", F.col("found") / F.col("size")).where(F.col("containment") >= containment)
     matches = stored(found.drop("slot", "size", "found").distinct(), "notice-matches")

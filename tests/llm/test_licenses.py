@@ -1,4 +1,5 @@
 import random
+import re
 
 from climarc.llm.licenses import NOTICES, find_notices
 
@@ -57,3 +58,21 @@ def test_headers_name_their_own_version(spark):
 def test_no_short_notice_is_missed_by_chance(spark):
     rows = [(i, f"Released under the MIT License. {i} {i * i} more {i}", "") for i in range(5000)]
     assert find_notices(spark.createDataFrame(rows, SCHEMA)).where("first_word = 0").count() == 5000
+
+
+def test_notices_with_changed_words_are_retrieved(spark):
+    """The bands find what a look at all shingles finds."""
+    rng = random.Random(4)
+    rows, expected = [], set()
+    for i in range(400):
+        name = rng.choice(list(NOTICES))
+        words = re.findall(r"\w+", rng.choice(NOTICES[name]).lower())
+        shingles = {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+        for _ in range(rng.randint(0, 2)):
+            words[rng.choice([0, -1, rng.randrange(len(words))])] = "changed"
+        left = {tuple(words[k : k + 5]) for k in range(len(words) - 4)} & shingles
+        if shingles and len(left) >= 0.8 * len(shingles):
+            expected.add(i)
+        rows.append((i, "some words before " + " ".join(words) + " and after", ""))
+    found = {r.doc_id for r in find_notices(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert expected <= found and 100 < len(expected) < 400
