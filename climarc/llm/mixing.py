@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climarc.llm.shared import stored
+from climarc.llm.shared import stored, whole_row
 
 
 def uniform(seed: int, *columns: str) -> Column:
@@ -62,16 +62,15 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0, group: str = "so
     Rows with the same id and source are repeated equally often, a null id
     counts as one id, and a source that ``rates`` lacks is left out.  ``copy``
     names a column for the copy's number, from 1."""
-    columns = docs.columns
-    steps = rates.select(F.col("source").alias("_source"), poisson_steps(F.col("rate")).alias("_steps"))
-    value = uniform(seed, doc_id, group)
-    times = F.size(F.filter("_steps", lambda step: step <= F.col("_value")))
-    joined = docs.withColumn("_value", value).join(steps, F.col(group).eqNullSafe(F.col("_source")))
-    copies = joined.withColumn("_times", times).where("_times > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-    order = F.xxhash64(F.lit(seed + 1), doc_id, group, "_copy")
-    shuffled = copies.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order")
-    kept = [F.col(name) for name in columns if name != copy]
-    return shuffled.select(*kept, *([F.col("_copy").alias(copy)] if copy else []))
+    steps = rates.select(F.col("source").alias("of"), poisson_steps(F.col("rate")).alias("steps"))
+    rows = docs.select(whole_row(docs).alias("row"), F.col(doc_id).alias("id"), F.col(group).alias("own"), uniform(seed, doc_id, group).alias("value"))
+    times = F.size(F.filter("steps", lambda step: step <= F.col("value"))).alias("times")
+    counted = rows.join(steps, F.col("own").eqNullSafe(F.col("of"))).select("row", "id", "own", times).where("times > 0")
+    copies = counted.select("row", "id", "own", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("number"))
+    order = F.xxhash64(F.lit(seed + 1), "id", "own", "number")
+    shuffled = copies.select("row", "number", order.alias("order")).repartition("order").sortWithinPartitions("order")
+    kept = [F.col(f"row.`{name}`") for name in docs.columns if name != copy]
+    return shuffled.select(*kept, *([F.col("number").alias(copy)] if copy else []))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -254,9 +254,9 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def without_repeats(docs: DataFrame, length: int = 400, batches: int = 2, doc_id: str = "doc_id", text: str = "text", over_words: int = 0) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 400, batches: int = 4, doc_id: str = "doc_id", text: str = "text", over_words: int = 0) -> DataFrame:
     """``docs`` with columns ``kept`` (binary), ``removed`` and ``spans`` in
-    place of the text.
+    place of the text, and of input columns with these names.
 
     Every byte that belongs to a string of ``length`` bytes which also starts
     elsewhere, in any text or the same one, is removed; all copies go.  Strings
@@ -265,7 +265,7 @@ def without_repeats(docs: DataFrame, length: int = 400, batches: int = 2, doc_id
     counts the runs removed.  A null text counts as empty; shorter texts stay
     as they are; a repeated row repeats its whole text.  With ``over_words``,
     only runs with more whole words than that are removed."""
-    others = F.struct(*[name for name in docs.columns if name != text])
+    others = F.struct(*[F.col(f"`{name}`") for name in docs.columns if name not in (text, "kept", "removed", "spans")])
     rows = docs.select(others.alias("others"), row_key(doc_id, text).alias("doc"), utf8(text).alias("data"))
     index = SuffixIndex(length)
     for batch in range(batches):

@@ -44,6 +44,11 @@ def utf8(text: str | Column) -> Column:
     return F.coalesce(column, F.lit("")).cast("binary")
 
 
+def whole_row(df: DataFrame) -> Column:
+    """All columns as one struct, so that none clashes with a helper column."""
+    return F.struct(*[F.col(f"`{name}`") for name in df.columns])
+
+
 def row_key(*columns: str) -> Column:
     """A 64-bit key for a row's content, never null.  Rows with equal content
     share it, so whatever is found for the key holds for each of them."""

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climarc.llm.components import connected_components
-from climarc.llm.shared import bound_batches, row_key, split_large_groups, stored, utf8, whole_groups
+from climarc.llm.shared import bound_batches, row_key, split_large_groups, stored, utf8, whole_groups, whole_row
 
 BITS = 64
 #: Shingles counted at once, so that a very long text needs no more memory.
@@ -226,9 +226,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int, doc_
 def one_of_each(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """``docs`` with one row of each component of near-duplicates."""
     found = near_duplicates(docs, shingle_words, max_distance)
-    chosen = found.select(F.col("chosen").alias("_row")).distinct()
-    kept = docs.withColumn("_row", row_key("doc_id", "text")).join(chosen.hint("shuffle_hash"), "_row", "left_semi")
-    return kept.dropDuplicates(["_row"]).drop("_row")
+    chosen = found.select(F.col("chosen").alias("key")).distinct()
+    rows = docs.select(whole_row(docs).alias("row"), row_key("doc_id", "text").alias("key"))
+    return rows.join(chosen.hint("shuffle_hash"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def hex_digits(fingerprint: str) -> Column:

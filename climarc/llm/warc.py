@@ -20,7 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climarc.llm.shared import bound_batches, new_folder, stored, utf8, whole_groups
+from climarc.llm.shared import bound_batches, new_folder, stored, utf8, whole_groups, whole_row
 
 INDEX = "page_id bigint, file string, offset bigint, length bigint, url string, digest string"
 RECORD = "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload binary"
@@ -28,6 +28,8 @@ RECORD = "page_id bigint, url string, record_type string, refers_to bigint, payl
 FILE_BYTES = 256 << 20
 #: Unwanted bytes that are read rather than skipped, and the largest read.
 GAP, READ_BYTES = 64 << 10, 8 << 20
+#: What a task reads, and the most tasks that share the work.
+TASK_BYTES, TASKS = 32 << 20, 20_000
 #: Every record carries its page's id in such a name.
 NAME = "urn:page:{}"
 
@@ -38,8 +40,9 @@ def digest(payload: bytes) -> str:
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, sha1: str, refers_to: int | None) -> bytes:
-    """One record.  A revisit leaves the payload out and names its original;
-    control characters in a URL are percent-encoded."""
+    """One record.  A response holds the payload after an HTTP head, as readers
+    of such files expect; a revisit leaves it out and names its original.
+    Control characters in a URL are percent-encoded."""
     link = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or "")
     head = [
         "WARC/1.1",
@@ -52,9 +55,11 @@ def record(page_id: int | None, url: str | None, payload: bytes, sha1: str, refe
     ]
     if refers_to is not None:
         head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: <{NAME.format(refers_to)}>"]
-        payload = b""
-    head += ["Content-Type: text/html; charset=utf-8", f"Content-Length: {len(payload)}"]
-    return "\r\n".join(head).encode() + b"\r\n\r\n" + payload + b"\r\n\r\n"
+        block = b""
+    else:
+        block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode() + payload
+    head += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
+    return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
 def parse(raw: bytes) -> dict:
@@ -69,7 +74,7 @@ def parse(raw: bytes) -> dict:
         "refers_to": number("WARC-Refers-To"),
         "payload_bytes": int(fields["Payload-Length"]),
         "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-        "payload": rest[: int(fields["Content-Length"])] if fields["WARC-Type"] == "response" else None,
+        "payload": rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2] if fields["WARC-Type"] == "response" else None,
     }
 
 
@@ -84,7 +89,9 @@ def with_originals(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     keyed = keyed.where(F.col("page_id").isNotNull() & (F.col("size") >= min_revisit_bytes))
     shared = keyed.groupBy("key").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
     revisits = keyed.join(shared, "key").where("page_id > refers_to").select("page_id", "key", "refers_to").distinct()
-    return pages.withColumn("key", F.sha2(payload, 256)).join(revisits, ["page_id", "key"], "left").drop("key")
+    rows = pages.select(whole_row(pages).alias("row"), "page_id", F.sha2(payload, 256).alias("key"))
+    found = rows.join(revisits, ["page_id", "key"], "left")
+    return found.select(*[F.col(f"row.`{name}`") for name in pages.columns if name != "refers_to"], "refers_to")
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -130,8 +137,9 @@ def ranges(offsets: list[int], lengths: list[int]) -> Iterator[tuple[int, int, i
 def read_records(selected: DataFrame, folder: str) -> DataFrame:
     """The records that the index rows ``selected`` point to.
 
-    Files are cut into stretches, so that a large archive is read by many
-    tasks.  A revisit has no payload of its own."""
+    Files are cut into stretches, which are dealt to as many tasks as the
+    records' bytes ask for; the index alone is too small to tell.  A revisit has
+    no payload of its own."""
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, base = fs.FileSystem.from_uri(folder)
@@ -145,7 +153,9 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
                         yield pd.DataFrame(found).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     rows = selected.select("file", F.floor(F.col("offset") / READ_BYTES).alias("stretch"), "offset", "length").distinct()
-    return rows.repartition("file", "stretch").sortWithinPartitions("file", "stretch", "offset").mapInPandas(read, RECORD)
+    total = selected.agg(F.sum("length")).first()[0] or 0
+    tasks = min(-(-total // TASK_BYTES) or 1, TASKS)
+    return rows.repartition(tasks, "file", "stretch").sortWithinPartitions("file", "stretch", "offset").mapInPandas(read, RECORD)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from climarc.llm.mixing import poisson_steps, repetition_rates, replicate
 
-SCHEMA = "doc_id bigint, text string, source string, _copy string"
+SCHEMA = "doc_id bigint, text string, source string, _copy string, order string"
 
 
 def docs(spark):
-    rows = [(i, "x" * 10, "big" if i % 10 else "small", "own") for i in range(20_000)]
-    return spark.createDataFrame(rows + [(None, "x" * 10, None, None), (-1, None, "blank", None)], SCHEMA)
+    rows = [(i, "x" * 10, "big" if i % 10 else "small", "own", "mine") for i in range(20_000)]
+    return spark.createDataFrame(rows + [(None, "x" * 10, None, None, None), (-1, None, "blank", None, None)], SCHEMA)
 
 
 def test_shares_reach_the_targets(spark):
@@ -21,6 +21,7 @@ def test_shares_reach_the_targets(spark):
     n = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
     assert abs(n["big"] - 10_000) < 500 and abs(n["small"] - 10_000) < 500 and None not in n
     again = replicate(table.repartition(3), repetition_rates(table, targets), seed=4)
+    assert {tuple(r) for r in mixed.where("source <> 'blank'").select("_copy", "order").distinct().collect()} == {("own", "mine")}
     assert again.exceptAll(mixed).count() == 0 == mixed.exceptAll(again).count()
 
 

@@ -32,6 +32,16 @@ def test_odd_rows_pass_every_stage(spark, tmp_path, data_root):
         assert got.where("doc_id = 3").count() == 0
 
 
+def test_columns_named_like_helpers_keep_their_values(spark):
+    names = ["kept", "removed", "_row", "row", "key", "order", "number"]
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint, " + ", ".join(f"{name} string" for name in names)
+    docs = spark.createDataFrame([(i, f"some {i} words {i * i}", "en", "a", 9, *names) for i in range(3)], schema)
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeats, corpus_pipeline.mix_sources):
+        after = stage(spark, docs, "")
+        assert after.columns == docs.columns
+        assert {tuple(r) for r in after.select(*names).collect()} == {tuple(names)}
+
+
 def test_repeats_of_over_50_words_are_cut(spark):
     rng = random.Random(3)
     words = lambda n, size: " ".join("".join(rng.choice("abcdefgh") for _ in range(size)) for _ in range(n))

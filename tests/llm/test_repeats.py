@@ -56,6 +56,11 @@ def test_removed_bytes_match_brute_force(spark, monkeypatch, limit):
     assert sum(x[1] for x in expected) > 10_000
 
 
+def test_columns_of_like_names_give_way(spark):
+    rows = spark.createDataFrame([(1, "a", "x", 7), (2, None, "y", 8)], "doc_id bigint, text string, kept string, spans int")
+    assert sorted(map(tuple, repeats.without_repeats(rows).collect())) == [(1, b"a", 0, 0), (2, b"", 0, 0)]
+
+
 def test_levels_double_and_report_each_suffix_once(spark):
     rng = random.Random(4)
     texts = ["".join(rng.choice("abcdefgh ") for _ in range(900)) for _ in range(6)]

@@ -31,6 +31,14 @@ def test_selected_records_small_payloads_and_empty_tables(spark, tmp_path):
     assert warc.read_records(empty, f"file://{tmp_path}/e").count() == 0
 
 
+def test_repeated_pages_and_columns_of_like_names(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "a", "x", "k"), (1, "a", "x", "k"), (2, "b", "x", "l"), (2, "b", "y", "m")], SCHEMA + ", key string")
+    found = warc.with_originals(pages)
+    assert sorted((r.page_id, r.html, r.key, r.refers_to) for r in found.where("refers_to is not null").collect()) == [(2, "x", "l", 1)]
+    rows = warc.read_records(warc.write_archives(found, f"file://{tmp_path}/r"), f"file://{tmp_path}/r").collect()
+    assert sorted((r.page_id, r.record_type) for r in rows) == [(1, "response"), (1, "response"), (2, "response"), (2, "revisit")]
+
+
 def test_near_ranges_are_joined():
     assert list(warc.ranges([0, 10, 200 + warc.GAP], [5, 5, 5])) == [(0, 2, 0, 15), (2, 3, 200 + warc.GAP, 205 + warc.GAP)]
     assert list(warc.ranges([], [])) == []
