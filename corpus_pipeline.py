@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climarc.llm import bpe, mixing, repeats, simhash, toxicity
-from climarc.llm.shared import stored
+from climarc.llm.shared import stored, whole_row
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,10 +28,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without passages of over 50 words that also stand
-    elsewhere; so many words have 200 bytes at least in ordinary prose."""
-    cut = repeats.without_repeats(docs, length=200, over_words=50).withColumn("text", repeats.whole_characters("kept"))
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """All documents, without passages of over 50 words and 200 bytes that also
+    stand elsewhere.  In ordinary prose of letters so many words have 200 bytes;
+    shorter repeats, as of 51 to 66 Chinese characters, stay."""
+    rows = docs.select(whole_row(docs).alias("row"), "doc_id", "text")
+    cut = repeats.without_repeats(rows, length=200, over_words=50).withColumn("text", repeats.whole_characters("kept"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return cut.select(*[new.get(name, F.col(f"row.`{name}`")).alias(name) for name in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
