@@ -32,7 +32,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     stand elsewhere.  In ordinary prose of letters so many words have 200 bytes;
     shorter repeats, as of 51 to 66 Chinese characters, stay."""
     rows = docs.select(whole_row(docs).alias("row"), "doc_id", "text")
-    cut = repeats.without_repeats(rows, length=200, over_words=50).withColumn("text", repeats.whole_characters("kept"))
+    cut = repeats.without_repeats(rows, length=200, batches=2, over_words=50).withColumn("text", repeats.whole_characters("kept"))
     new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
     return cut.select(*[new.get(name, F.col(f"row.`{name}`")).alias(name) for name in docs.columns])
 
