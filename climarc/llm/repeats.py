@@ -6,12 +6,12 @@ is represented by the position of its least 16-byte hash, and equal windows
 have it at the same place, so only suffixes at such positions are kept (about
 one in 120 bytes).  A suffix is named by the hash of the bytes that all its
 windows share, and a batch's suffix array holds its suffixes in the order of
-their names, in one sorted run for each task.
+their names, in sorted runs that names are dealt to by hash.
 
-New batches are merged with the arrays of the levels before them to find
-suffixes that occur again, on either side.  Levels of equal size merge into one
-of twice the size, so there are as many levels as the logarithm of the number
-of batches.  Where repeated suffixes differ in their surroundings, at the edges
+The array of a new batch and those of the levels before it are scanned side by
+side, run by run and without a shuffle, to find suffixes that occur again.
+Levels of equal size merge into one of twice the size, so there are as many
+levels as the logarithm of the number of batches.  Where repeated suffixes differ in their surroundings, at the edges
 of repeats, their windows are compared one by one: blocks of windows meet by the
 hash of the bytes that they share, with the bytes beside them."""
 
@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climarc.llm.shared import row_key, stored, utf8, whole_groups
+from climarc.llm.shared import row_key, stored, stored_by_key, utf8, whole_groups
 
 GRAM, BLOCK = 16, 64
 #: Bytes of a text that are looked at together.
@@ -138,20 +138,21 @@ class SuffixIndex:
             (size, one), (_, two) = self.levels.pop(), self.levels.pop()
             self.levels.append((2 * size, self._sorted(one.unionByName(two))))
         new = self._sorted(suffix_array(docs, self.length))
-        names = new.select("key", F.lit(1).alias("new"))
-        for _, level in self.levels:
-            names = names.unionByName(level.select("key", F.lit(0).alias("new")))
-        again = names.groupBy("key").agg(F.sum("new").alias("new"), F.count("*").alias("n")).where("n > 1 and new > 0")
-        again = stored(again, "repeated-names")
+        again = new.groupBy("key").agg(F.count("*").alias("new"))
+        before = F.lit(0)
+        for number, (_, level) in enumerate(self.levels):
+            again = again.join(level.groupBy("key").agg(F.count("*").alias(f"n{number}")).hint("merge"), "key", "left")
+            before += F.coalesce(f"n{number}", F.lit(0))
+        again = stored(again.select("key", "new", before.alias("before")).where("new + before > 1"), "repeated-names")
         found = new.join(again.select("key"), "key")
         for _, level in self.levels:
-            found = found.unionByName(level.join(again.where("n - new = 1").select("key"), "key"))
+            found = found.unionByName(level.join(again.where("before = 1").select("key"), "key"))
         self.levels.append((1, new))
         self.repeated.append(stored(found, "repeated-suffixes"))
         return self.repeated[-1]
 
     def _sorted(self, suffixes: DataFrame) -> DataFrame:
-        return stored(suffixes.sortWithinPartitions("key"), "suffix-array")
+        return stored_by_key(suffixes, "key", "suffix-array")
 
     def repeats(self, docs: DataFrame) -> DataFrame:
         """(doc, first, last): runs of windows in ``docs`` that start elsewhere

@@ -29,6 +29,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by_key(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Write ``df`` sorted and in buckets by ``key``, and read it back.
+
+    Tables stored so are joined and grouped on the key without a shuffle.  The
+    number of buckets is the session's number of shuffle partitions.  The
+    table's name is needed to write it only, and doesn't stay in the catalog."""
+    spark, table = df.sparkSession, f"buckets_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.options(compression="zstd", path=new_folder(df, name)).saveAsTable(table, format="parquet")
+    written = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return written
+
+
 def bound_batches(spark: SparkSession) -> None:
     """Let Spark send texts to Python in batches of a few megabytes.
 
