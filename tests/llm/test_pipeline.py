@@ -1,7 +1,6 @@
 import os
 import random
 
-
 import corpus_pipeline
 
 
@@ -50,3 +49,13 @@ def test_repeats_of_over_50_words_are_cut(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
     got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
     assert {i: passages[i // 10] in text for i, text in got.items()} == {510: False, 511: False, 500: True, 501: True}
+
+
+def test_repeats_of_over_50_chinese_characters_are_cut(spark):
+    rng = random.Random(4)
+    signs = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(n))
+    passages = {51: signs(51), 50: signs(50)}
+    rows = [(10 * n + i, f"{signs(90)}。{passage}{end}{signs(90)}", "zh", "a", 0) for n, passage in passages.items() for i, end in enumerate("，、")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert {i: passages[i // 10] in text for i, text in got.items()} == {510: False, 511: False, 500: True, 501: True}
