@@ -247,8 +247,11 @@ def repeated_windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the words of UTF-8 bytes start and stop.  Chinese and Japanese
-    characters count as a word each."""
+    characters count as a word each, their punctuation as none."""
     inside = WORD_BYTES[data]
+    lead, second, third = (np.r_[data[i:], np.zeros(min(i, len(data)), np.uint8)] for i in range(3))
+    marks = np.flatnonzero((lead == 0xE3) & (second == 0x80) | (lead == 0xEF) & (second == 0xBC) & (third < 0x90))
+    inside[(marks[:, None] + np.arange(3)).ravel().clip(max=len(data) - 1)] = False
     sign = (data >= 0xE3) & (data <= 0xE9)  # the first of such a character's three bytes
     first = inside & (np.r_[True, ~inside[:-1]] | sign | np.r_[[False] * 3, sign[:-3]])
     last = inside & np.r_[~inside[1:] | first[1:], True]
