@@ -11,9 +11,10 @@ their names, in sorted runs that names are dealt to by hash.
 The array of a new batch and those of the levels before it are scanned side by
 side, run by run and without a shuffle, to find suffixes that occur again.
 Levels of equal size merge into one of twice the size, so there are as many
-levels as the logarithm of the number of batches.  Where repeated suffixes differ in their surroundings, at the edges
-of repeats, their windows are compared one by one: blocks of windows meet by the
-hash of the bytes that they share, with the bytes beside them."""
+levels as the logarithm of the number of batches.  Where repeated suffixes
+differ in their surroundings, at the edges of repeats, their windows are
+compared one by one: blocks of windows meet by the hash of the bytes that they
+share, with the bytes beside them."""
 
 from __future__ import annotations
 
@@ -29,7 +30,7 @@ from climarc.llm.shared import row_key, stored, stored_by_key, utf8, whole_group
 
 GRAM, BLOCK = 16, 64
 #: Bytes of a text that are looked at together.
-SLICE = 1 << 20
+SLICE = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 #: Blocks of equal text that a task compares at once; more are dealt into cells.
 GROUP_LIMIT = 200_000
@@ -91,7 +92,7 @@ def sampled_suffixes(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
 
 
 def suffix_array(docs: DataFrame, length: int) -> DataFrame:
-    """The sampled suffixes of ``docs(doc, data)`` in the order of their names."""
+    """The sampled suffixes of ``docs(doc, data)``."""
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -122,13 +123,17 @@ def batched(find):
 
 
 class SuffixIndex:
-    """Suffix arrays of all batches so far, in levels of doubling size."""
+    """Suffix arrays of all batches so far, in levels of doubling size.
+
+    A level has one row for each name, with the number of suffixes that share
+    it, so a passage with very many copies takes no more room there than any."""
 
     def __init__(self, length: int = 400):
         if length < 2 * BLOCK:
             raise ValueError(f"repeats of fewer than {2 * BLOCK} bytes can't be found")
         self.length = length
         self.levels: list[tuple[int, DataFrame]] = []
+        self.suffixes: list[DataFrame] = []
         self.repeated: list[DataFrame] = []
 
     def add(self, docs: DataFrame) -> DataFrame:
@@ -136,28 +141,29 @@ class SuffixIndex:
         batch and of earlier ones, that this batch is the first to repeat."""
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (size, one), (_, two) = self.levels.pop(), self.levels.pop()
-            self.levels.append((2 * size, self._sorted(one.unionByName(two))))
-        new = self._sorted(suffix_array(docs, self.length))
-        again = new.groupBy("key").agg(F.count("*").alias("new"))
-        before = F.lit(0)
+            self.levels.append((2 * size, self._level(one.unionByName(two))))
+        self.suffixes.append(stored(suffix_array(docs, self.length), "suffixes"))
+        new = self._level(self.suffixes[-1].select("key", F.lit(1).cast("bigint").alias("n")))
+        names, before = new, F.lit(0)
         for number, (_, level) in enumerate(self.levels):
-            again = again.join(level.groupBy("key").agg(F.count("*").alias(f"n{number}")).hint("merge"), "key", "left")
+            names = names.join(level.withColumnRenamed("n", f"n{number}").hint("merge"), "key", "left")
             before += F.coalesce(f"n{number}", F.lit(0))
-        again = stored(again.select("key", "new", before.alias("before")).where("new + before > 1"), "repeated-names")
-        found = new.join(again.select("key"), "key")
-        for _, level in self.levels:
-            found = found.unionByName(level.join(again.where("before = 1").select("key"), "key"))
         self.levels.append((1, new))
-        self.repeated.append(stored(found, "repeated-suffixes"))
-        return self.repeated[-1]
+        names = stored(names.select("key", "n", before.alias("before")).where("n + before > 1"), "repeated-names")
+        self.repeated.append(names.select("key"))
+        found = self.suffixes[-1].join(names.select("key"), "key")
+        for earlier in self.suffixes[:-1]:
+            found = found.unionByName(earlier.join(names.where("before = 1").select("key"), "key"))
+        return found
 
-    def _sorted(self, suffixes: DataFrame) -> DataFrame:
-        return stored_by_key(suffixes, "key", "suffix-array")
+    def _level(self, names: DataFrame) -> DataFrame:
+        return stored_by_key(names.groupBy("key").agg(F.sum("n").alias("n")), "key", "suffix-array")
 
     def repeats(self, docs: DataFrame) -> DataFrame:
         """(doc, first, last): runs of windows in ``docs`` that start elsewhere
         too.  ``docs`` has columns doc and data, among others."""
-        found = reduce(DataFrame.unionByName, self.repeated)
+        names = reduce(DataFrame.unionByName, self.repeated).distinct()
+        found = stored(reduce(DataFrame.unionByName, self.suffixes).join(names, "key"), "repeated-suffixes")
         one = F.min(F.struct("doc", "at", "first", "last")).alias("one")
         same = stored(found.groupBy("key", "cover").agg(F.count("*").alias("n"), one), "equal-surroundings")
         # Suffixes with equal surroundings repeat as a whole; one of them stands for all where surroundings differ.
