@@ -141,9 +141,11 @@ class SuffixIndex:
         batch and of earlier ones, that this batch is the first to repeat."""
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (size, one), (_, two) = self.levels.pop(), self.levels.pop()
-            self.levels.append((2 * size, self._level(one.unionByName(two))))
+            merged = one.join(two.withColumnRenamed("n", "m").hint("merge"), "key", "full")
+            merged = merged.select("key", (F.coalesce("n", F.lit(0)) + F.coalesce("m", F.lit(0))).alias("n"))
+            self.levels.append((2 * size, stored_by_key(merged, "key", "suffix-array")))
         self.suffixes.append(stored(suffix_array(docs, self.length), "suffixes"))
-        new = self._level(self.suffixes[-1].select("key", F.lit(1).cast("bigint").alias("n")))
+        new = stored_by_key(self.suffixes[-1].groupBy("key").agg(F.count("*").alias("n")), "key", "suffix-array")
         names, before = new, F.lit(0)
         for number, (_, level) in enumerate(self.levels):
             names = names.join(level.withColumnRenamed("n", f"n{number}").hint("merge"), "key", "left")
@@ -156,9 +158,6 @@ class SuffixIndex:
             found = found.unionByName(earlier.join(names.where("before = 1").select("key"), "key"))
         return found
 
-    def _level(self, names: DataFrame) -> DataFrame:
-        return stored_by_key(names.groupBy("key").agg(F.sum("n").alias("n")), "key", "suffix-array")
-
     def repeats(self, docs: DataFrame) -> DataFrame:
         """(doc, first, last): runs of windows in ``docs`` that start elsewhere
         too.  ``docs`` has columns doc and data, among others."""
