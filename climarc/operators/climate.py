@@ -165,6 +165,18 @@ def snow_season(daily: DataFrame) -> DataFrame:
     )
 
 
+def snow_cover_trend(daily: DataFrame, min_years: int = 10) -> DataFrame:
+    """Days with snow on the ground per station and year with readings, beside
+    the station's change per decade (null with fewer than ``min_years`` years).
+    The window holds one row per year of a station."""
+    years = _year(daily.where(F.col("element") == "SNWD")).groupBy("station_id", "year").agg(
+        F.count_if(F.col("value") > 0).cast("int").alias("snow_days"), F.count("*").cast("int").alias("n_days")
+    )
+    station = Window.partitionBy("station_id")
+    slope = F.regr_slope(F.col("snow_days").cast("double"), F.col("year").cast("double")).over(station)
+    return years.withColumn("change_per_decade", F.when(F.count("*").over(station) >= min_years, 10 * slope))
+
+
 def implausible_readings(daily: DataFrame, bound: int = 600) -> DataFrame:
     el, v = F.col("element"), F.col("value")
     temp = el.isin("TMAX", "TMIN", "TAVG") & ((v < -bound) | (v > bound))

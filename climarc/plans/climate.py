@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from climarc.operators import aggregate as agg
 from climarc.operators import climate as cl
 from climarc.operators import daily as dl
-from climarc.operators import decode, indices, quality
+from climarc.operators import bulletin, decode, indices, quality
 from climarc.plans import archive
 from climarc.sources import inputs
 from climarc.sources.tables import TableStore
@@ -174,3 +174,14 @@ def warm_day_cold_night_shares(spark, data_dir):
 def daily_quality_checks(spark, data_dir):
     """Temperature readings that contradict others of their station."""
     return quality.failed_checks(_daily(spark, data_dir))
+
+
+def snow_cover_trend(spark, data_dir, min_years: int = 10):
+    """Yearly days with snow on the ground per station, and their change."""
+    return cl.snow_cover_trend(_daily(spark, data_dir), min_years)
+
+
+def national_monthly_bulletin(spark, data_dir, country: str = "XQ"):
+    """How warm, wet and record-breaking each month was in one country."""
+    lines = inputs.dly_lines(spark, data_dir).where(F.col("line").startswith(country))
+    return bulletin.national_bulletin(agg.monthly_from_values(archive.latest_values(lines)), country)
