@@ -263,14 +263,15 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def without_repeats(docs: DataFrame, length: int = 400, batches: int = 4, doc_id: str = "doc_id", text: str = "text", over_words: int = 0) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 400, batches: int = 4, doc_id: str = "doc_id", text: str = "text", over_words: int = 0, as_text: bool = False) -> DataFrame:
     """``docs`` with columns ``kept`` (binary), ``removed`` and ``spans`` in
     place of the text, and of input columns with these names.
 
     Every byte that belongs to a string of ``length`` bytes which also starts
     elsewhere, in any text or the same one, is removed; all copies go.  Strings
     are judged on the texts as given and never reach over two texts.  ``kept``
-    joins the other bytes, and may cut a character of several bytes; ``spans``
+    joins the other bytes, and may cut a character of several bytes; with
+    ``as_text`` it is a string without the bytes of cut characters.  ``spans``
     counts the runs removed.  A null text counts as empty; shorter texts stay
     as they are; a repeated row repeats its whole text.  With ``over_words``,
     only runs with more whole words than that are removed."""
@@ -281,7 +282,7 @@ def without_repeats(docs: DataFrame, length: int = 400, batches: int = 4, doc_id
         index.add(rows.where(F.pmod("doc", F.lit(batches)) == batch))
     runs = index.repeats(rows).groupBy("doc").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
 
-    @F.pandas_udf("kept binary, removed bigint, spans bigint")
+    @F.pandas_udf(f"kept {'string' if as_text else 'binary'}, removed bigint, spans bigint")
     def cut(data: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
         out = []
         for text, first, last in zip(data, firsts, lasts):
@@ -300,7 +301,10 @@ def without_repeats(docs: DataFrame, length: int = 400, batches: int = 4, doc_id
                     gone[a:b] = False
             kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
             out.append((kept, len(text) - len(kept), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())))
-        return pd.DataFrame(out, columns=["kept", "removed", "spans"])
+        found = pd.DataFrame(out, columns=["kept", "removed", "spans"])
+        if as_text:
+            found["kept"] = pd.Series([bytes(kept).decode("utf-8", "ignore") for kept in found["kept"]], dtype=object)
+        return found
 
     joined = rows.join(runs.hint("shuffle_hash"), "doc", "left").withColumn("_cut", cut("data", "firsts", "lasts"))
     return joined.select("others.*", "_cut.*")

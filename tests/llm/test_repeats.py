@@ -61,6 +61,15 @@ def test_columns_of_like_names_give_way(spark):
     assert sorted(map(tuple, repeats.without_repeats(rows).collect())) == [(1, b"a", 0, 0), (2, b"", 0, 0)]
 
 
+def test_text_is_left_without_cut_characters(spark):
+    rng = random.Random(2)
+    same = "".join(rng.choice("abcdefgh") for _ in range(500))
+    # Both texts go on with a character that begins with the same byte.
+    rows = spark.createDataFrame([(1, f"one {same}é!"), (2, f"two, {same}è?"), (3, "Größe"), (4, None)], "doc_id bigint, text string")
+    as_text = {r.doc_id: r.kept for r in repeats.without_repeats(rows, batches=1, as_text=True).collect()}
+    assert as_text == {1: "one!", 2: "two,?", 3: "Größe", 4: ""}
+
+
 def test_levels_double_and_report_each_suffix_once(spark):
     rng = random.Random(4)
     texts = ["".join(rng.choice("abcdefgh ") for _ in range(900)) for _ in range(6)]
