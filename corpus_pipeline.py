@@ -31,8 +31,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """All documents, without passages of over 50 words and 150 bytes that also
     stand elsewhere.  Chinese and Japanese characters count as a word each, so
     51 of them have 153 bytes; only runs of one and two-letter words are shorter."""
-    rows = docs.select(whole_row(docs).alias("row"), "doc_id", "text")
-    cut = repeats.without_repeats(rows, length=150, batches=2, over_words=50).withColumn("text", repeats.whole_characters("kept"))
+    rows = docs.select(whole_row(docs.drop("text")).alias("row"), "doc_id", "text")
+    cut = repeats.without_repeats(rows, length=150, batches=2, over_words=50, as_text=True).withColumnRenamed("kept", "text")
     new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
     return cut.select(*[new.get(name, F.col(f"row.`{name}`")).alias(name) for name in docs.columns])
 
