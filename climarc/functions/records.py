@@ -3,9 +3,9 @@
 A record line holds the station id (characters 1-11), year (12-15), month
 (16-17), element (18-21) and 31 day slots of 8 characters from character 22:
 a right-aligned value of 5 characters (-9999 = missing) followed by the
-measurement, quality and source flags.  Every slot is decoded by its own
-small built-in expression (``substring``, ``rlike``, ``cast``), so decoding
-runs as generated JVM code; no lambda or Python function is involved.
+measurement, quality and source flags.  A line is cut into its slots once, by
+``day_slots``, and each slot is decoded by the same small built-in expression.
+31 expressions side by side make a method too large for the JVM to compile.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ SLOT_WIDTH = 8
 MISSING = -9999
 RECORD_WIDTH = SLOT_START - 1 + DAYS * SLOT_WIDTH  # 269 characters
 
-# Integer text inside a value slot: optional sign, digits, padding spaces.
-_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+# A cast to int skips control characters and decimals; a reading has neither.
+_NOT_IN_READING = r"[\x00-\x1F\x7F.]"
+_IN_VALUE = r"(?s)(?<=^(?:.{8}){0,30}.{0,4})"
 
 
 def strip_cr(line: Column) -> Column:
@@ -59,36 +60,42 @@ def is_record(body: Column) -> Column:
     return reject_reason(body).isNull()
 
 
-def reading(body: Column, day: int) -> Column:
-    """Integer reading of day ``day`` (1-31): null when the slot is blank,
-    cut short by the line's end, not an integer, or -9999."""
-    text = F.substring(body, SLOT_START + SLOT_WIDTH * (day - 1), 5)
-    value = F.when((F.length(text) == 5) & text.rlike(_INTEGER_TEXT), F.trim(text).cast("int"))
-    return F.when(value != MISSING, value)
+def day_slots(body: Column) -> Column:
+    """The 31 day slots as ``array<string>``, cut short or empty beyond the end
+    of the line.  Characters that no reading has become ``?`` in values."""
+    days = F.substring(body, SLOT_START, DAYS * SLOT_WIDTH)
+    odd = days.rlike(_NOT_IN_READING)
+    clean = F.when(odd, F.regexp_replace(days, _IN_VALUE + _NOT_IN_READING, "?")).otherwise(days)
+    slots = F.regexp_extract_all(clean, F.lit("(?s).{1,8}"), F.lit(0))
+    return F.slice(F.concat(slots, F.array_repeat(F.lit(""), DAYS)), 1, DAYS)
 
 
-def flag(body: Column, day: int, offset: int) -> Column:
-    """Flag character at ``offset`` (5 measurement, 6 quality, 7 source) of
-    day ``day``'s slot; null when a space or beyond the end of the line.
-    Case is kept."""
-    ch = F.substring(body, SLOT_START + SLOT_WIDTH * (day - 1) + offset, 1)
-    return F.when((ch != "") & (ch != " "), ch)
+def reading(slot: Column) -> Column:
+    """Integer reading of a day slot: null when it is blank, cut short by the
+    line's end, not an integer, or -9999."""
+    value = F.when(F.length(slot) >= 5, F.substring(slot, 1, 5).try_cast("int"))
+    return F.nullif(value, F.lit(MISSING))
 
 
-def readings_array(body: Column) -> Column:
-    """The 31 day readings as ``array<int>``, one plain expression per slot
-    so the whole decode is generated code."""
-    return F.array(*[reading(body, d) for d in range(1, DAYS + 1)])
+def flag(slot: Column, offset: int) -> Column:
+    """Flag character at ``offset`` (5 measurement, 6 quality, 7 source) of a
+    day slot; null when a space or beyond the end of the line.  Case is kept."""
+    return F.nullif(F.rtrim(F.substring(slot, offset + 1, 1)), F.lit(""))
 
 
-def readings_digest(body: Column) -> Column:
+def readings_array(slots: Column) -> Column:
+    """The readings of an array of day slots as ``array<int>``."""
+    return F.transform(slots, reading)
+
+
+def readings_digest(slots: Column) -> Column:
     """64-bit digest of the 31 readings, flags left out.  Hashing skips nulls,
     so missing readings take part as -9999, which no reading can be."""
-    return F.xxhash64(*[F.coalesce(reading(body, d), F.lit(MISSING)) for d in range(1, DAYS + 1)])
+    return F.xxhash64(F.transform(slots, lambda slot: F.coalesce(reading(slot), F.lit(MISSING))))
 
 
-def flags_array(body: Column, offset: int) -> Column:
-    return F.array(*[flag(body, d, offset) for d in range(1, DAYS + 1)])
+def flags_array(slots: Column, offset: int) -> Column:
+    return F.transform(slots, lambda slot: flag(slot, offset))
 
 
 def reading_summary(values: Column) -> dict[str, Column]:

@@ -2,8 +2,8 @@
 
 Current records (one per station, month and element) are expanded into
 their day slots; a slot gives a row when its reading is present and the
-date exists (no 30 February).  The expansion is a ``posexplode`` of zipped
-arrays, a narrow per-row generator with no shuffle.
+date exists (no 30 February).  The expansion is a ``posexplode``, a narrow
+per-row generator with no shuffle.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climarc.functions import records as rec
+from climarc.operators.decode import KEY
 
 DAILY_COLUMNS = ["station_id", "obs_date", "element", "value", "mflag", "qflag", "sflag"]
 
@@ -21,19 +22,25 @@ def expand_days(records: DataFrame) -> DataFrame:
     zipped = F.arrays_zip(
         F.col("readings").alias("value"), F.col("mflags").alias("mflag"), F.col("qflags").alias("qflag"), F.col("sflags").alias("sflag")
     )
-    days = records.select("station_id", "year", "month", "element", F.posexplode(zipped).alias("pos", "d"))
+    return _dated(records.select(*KEY, F.posexplode(zipped).alias("pos", "d")).select(*KEY, "pos", "d.*"))
+
+
+def expand_lines(records: DataFrame) -> DataFrame:
+    """Daily rows from records that still carry their line as ``body``: a slot
+    is decoded once it is a row of its own."""
+    slot = F.col("slot")
+    flags = [rec.flag(slot, offset).alias(name) for offset, name in ((5, "mflag"), (6, "qflag"), (7, "sflag"))]
+    slots = records.select(*KEY, F.posexplode(rec.day_slots(F.col("body"))).alias("pos", "slot"))
+    return _dated(slots.select(*KEY, "pos", rec.reading(slot).alias("value"), *flags))
+
+
+def _dated(days: DataFrame) -> DataFrame:
+    """Days that have a reading and exist, with their date."""
     day = F.col("pos") + 1
     month_days = F.day(F.last_day(F.make_date(F.col("year"), F.col("month"), F.lit(1))))
-    valid = F.col("d.value").isNotNull() & (F.col("year") >= 1) & (day <= month_days)
-    return days.where(valid).select(
-        "station_id",
-        F.make_date(F.col("year"), F.col("month"), day).alias("obs_date"),
-        "element",
-        F.col("d.value").alias("value"),
-        F.col("d.mflag").alias("mflag"),
-        F.col("d.qflag").alias("qflag"),
-        F.col("d.sflag").alias("sflag"),
-    )
+    valid = F.col("value").isNotNull() & (F.col("year") >= 1) & (day <= month_days)
+    date = F.make_date(F.col("year"), F.col("month"), day).alias("obs_date")
+    return days.where(valid).select("station_id", date, "element", "value", "mflag", "qflag", "sflag")
 
 
 def export_lines(daily: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def report(lines: DataFrame) -> DataFrame:
     )
     totals = per_file.groupBy("batch_id").agg(F.count("*").alias("n_files"), *[F.sum(c).alias(c) for c in ("n_lines", "n_blank", "n_bad")])
 
-    versions = record_headers(lines).select(*KEY, *ORDER, rec.readings_digest(body).alias("digest"))
+    versions = record_headers(lines).select(*KEY, *ORDER, rec.readings_digest(rec.day_slots(body)).alias("digest"))
     before = F.lag("digest").over(Window.partitionBy(*KEY).orderBy(*ORDER))
     kinds = versions.select("batch_id", "digest", before.alias("before")).groupBy("batch_id").agg(
         F.count_if(F.col("before").isNull()).alias("n_new"),
@@ -50,10 +50,10 @@ def revisions(headers: DataFrame) -> DataFrame:
 
     Only records whose versions have different digests are cut into days, so
     the bulk of the archive, delivered once or unchanged, is never expanded."""
-    digests = headers.select(*KEY, rec.readings_digest(F.col("body")).alias("digest"))
+    digests = headers.select(*KEY, rec.readings_digest(rec.day_slots(F.col("body"))).alias("digest"))
     changed = digests.groupBy(*KEY).agg(F.min("digest").alias("least"), F.max("digest").alias("most")).where("least != most")
     lines = headers.join(changed.select(*KEY), KEY, "left_semi")
-    days = lines.select(*KEY, *ORDER, F.posexplode(rec.readings_array(F.col("body"))).alias("pos", "value"))
+    days = lines.select(*KEY, *ORDER, F.posexplode(rec.readings_array(rec.day_slots(F.col("body")))).alias("pos", "value"))
     day = F.col("pos") + 1
     month_days = F.day(F.last_day(F.make_date(F.col("year"), F.col("month"), F.lit(1))))
     dated = days.where((F.col("year") >= 1) & (day <= month_days)).withColumn("obs_date", F.make_date("year", "month", day))

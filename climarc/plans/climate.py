@@ -19,7 +19,7 @@ from climarc.sources.tables import TableStore
 def current_daily(lines: DataFrame) -> DataFrame:
     """Daily observations of the current records of ``lines`` (not stored)."""
     latest = agg.latest_record_lines(decode.record_headers(lines), payload=["body"])
-    return dl.expand_days(decode.decode_flags(latest, ["station_id", "year", "month", "element"]))
+    return dl.expand_lines(latest)
 
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:

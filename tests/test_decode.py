@@ -120,3 +120,11 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     a = archive.station_year_all_lines(lines).collect()
     b = archive.station_year_all_lines(lines.repartition(7, F.rand(3))).collect()
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+
+
+def test_only_whole_numbers_are_readings(spark):
+    line = record(A, 2001, 5, "TMAX", {1: 12, 2: 34, 3: 56, 4: 78})
+    # Made-up damage: a control character and a decimal in two values, and a control character as a flag.
+    line = line.replace("   12   ", "  12\r   ").replace("   34   ", "  3.4   ").replace("   56   ", "   56\t  ")
+    (row,) = decode.decode_records(lines_df(spark, [line])).collect()
+    assert row["readings"][:5] == [None, None, 56, 78, None] and row["mflags"][:3] == [None, None, "\t"]
