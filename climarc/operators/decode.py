@@ -34,15 +34,15 @@ def record_headers(lines: DataFrame) -> DataFrame:
 
 def with_readings(headers: DataFrame) -> DataFrame:
     """Adds the ``readings`` array decoded from ``body``."""
-    return headers.withColumn("readings", rec.readings_array(rec.day_slots(F.col("body"))))
+    return headers.withColumn("readings", rec.readings_array(F.col("body")))
 
 
 def decode_flags(df: DataFrame, keep: list[str]) -> DataFrame:
     """Decode ``body`` into ``readings``, ``mflags``, ``qflags``, ``sflags``."""
     slots = F.col("slots")
-    return df.select(*keep, rec.day_slots(F.col("body")).alias("slots")).select(
+    return df.select(*keep, "body", rec.day_slots(F.col("body")).alias("slots")).select(
         *keep,
-        rec.readings_array(slots).alias("readings"),
+        rec.readings_array(F.col("body")).alias("readings"),
         rec.flags_array(slots, 5).alias("mflags"),
         rec.flags_array(slots, 6).alias("qflags"),
         rec.flags_array(slots, 7).alias("sflags"),

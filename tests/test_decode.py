@@ -3,6 +3,7 @@ hand-built lines."""
 
 from pyspark.sql import functions as F
 
+from climarc.functions import records as rec
 from climarc.operators import decode
 from climarc.plans import archive
 from tests.conftest import lines_df, record
@@ -128,3 +129,16 @@ def test_only_whole_numbers_are_readings(spark):
     line = line.replace("   12   ", "  12\r   ").replace("   34   ", "  3.4   ").replace("   56   ", "   56\t  ")
     (row,) = decode.decode_records(lines_df(spark, [line])).collect()
     assert row["readings"][:5] == [None, None, 56, 78, None] and row["mflags"][:3] == [None, None, "\t"]
+
+
+def test_readings_of_odd_lines_equal_those_of_single_slots(spark):
+    # Made-up damage: decimals, control characters, blanks, signs, wide letters and lines that end early.
+    header = f"{A}201801TMAX"
+    slots = ["   12   ", "-9999 G7", " 1.5 6  ", "\t  12   ", "     ABC", "  +7   S", " 9 9    ", "12345-99", "  é12   ", "  -99   "]
+    bodies = [header + "".join(slots)[:n] for n in range(0, 81)] + [header + "".join(slots * 4), header + "\n" * 248]
+    lines = spark.createDataFrame([(b,) for b in bodies], "body string")
+    single = F.transform(rec.day_slots(F.col("body")), rec.reading)
+    rows = lines.select("body", rec.readings_array(F.col("body")).alias("all"), single.alias("single")).collect()
+    assert all(r["all"] == r["single"] and len(r["all"]) == 31 for r in rows)
+    whole = next(r["all"] for r in rows if r.body == bodies[80])
+    assert whole[:10] == [12, None, None, None, None, 7, None, 12345, None, -99]
