@@ -39,9 +39,11 @@ def station_year_all_lines(lines: DataFrame) -> DataFrame:
 
 
 def latest_values(lines: DataFrame) -> DataFrame:
-    """Per-record values of the current record of each month."""
-    records = decode.with_readings(decode.record_headers(lines))
-    return decode.record_values(agg.latest_record_lines(records, payload=["readings"]))
+    """Per-record values of the current record of each month.  They are taken
+    before the records are compared, so two numbers a line are sorted and
+    shuffled instead of its readings."""
+    values = decode.record_values(decode.with_readings(decode.record_headers(lines)))
+    return agg.latest_record_lines(values, payload=["n", "m10"])
 
 
 def station_year_latest(lines: DataFrame) -> DataFrame:

@@ -142,3 +142,9 @@ def test_readings_of_odd_lines_equal_those_of_single_slots(spark):
     assert all(r["all"] == r["single"] and len(r["all"]) == 31 for r in rows)
     whole = next(r["all"] for r in rows if r.body == bodies[80])
     assert whole[:10] == [12, None, None, None, None, 7, None, 12345, None, -99]
+
+
+def test_compaction_moves_values_not_readings(spark):
+    plan = archive.latest_values(lines_df(spark, golden_lines()))._jdf.queryExecution().optimizedPlan().toString()
+    (compaction,) = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert "m10" in compaction and "readings" not in compaction
