@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climarc.functions import records as rec
-from climarc.operators.decode import KEY
 
 DAILY_COLUMNS = ["station_id", "obs_date", "element", "value", "mflag", "qflag", "sflag"]
+MONTH = ["station_id", "element", "first", "n_days"]
 
 
 def expand_days(records: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def expand_days(records: DataFrame) -> DataFrame:
     zipped = F.arrays_zip(
         F.col("readings").alias("value"), F.col("mflags").alias("mflag"), F.col("qflags").alias("qflag"), F.col("sflags").alias("sflag")
     )
-    return _dated(records.select(*KEY, F.posexplode(zipped).alias("pos", "d")).select(*KEY, "pos", "d.*"))
+    months = _with_calendar(records, "readings", "mflags", "qflags", "sflags")
+    return _dated(months.select(*MONTH, F.posexplode(zipped).alias("pos", "d")).select(*MONTH, "pos", "d.*"))
 
 
 def expand_lines(records: DataFrame) -> DataFrame:
@@ -30,16 +31,22 @@ def expand_lines(records: DataFrame) -> DataFrame:
     is decoded once it is a row of its own."""
     slot = F.col("slot")
     flags = [rec.flag(slot, offset).alias(name) for offset, name in ((5, "mflag"), (6, "qflag"), (7, "sflag"))]
-    slots = records.select(*KEY, F.posexplode(rec.day_slots(F.col("body"))).alias("pos", "slot"))
-    return _dated(slots.select(*KEY, "pos", rec.reading(slot).alias("value"), *flags))
+    slots = _with_calendar(records, "body").select(*MONTH, F.posexplode(rec.day_slots(F.col("body"))).alias("pos", "slot"))
+    return _dated(slots.select(*MONTH, "pos", rec.reading(slot).alias("value"), *flags))
+
+
+def _with_calendar(records: DataFrame, *days: str) -> DataFrame:
+    """Records with the first day of their month and its number of days, which
+    is null before the year 1: worked out once a record, not once a day."""
+    first = F.make_date(F.col("year"), F.col("month"), F.lit(1))
+    n_days = F.when(F.col("year") >= 1, F.day(F.last_day(first)))
+    return records.select("station_id", "element", first.alias("first"), n_days.alias("n_days"), *days)
 
 
 def _dated(days: DataFrame) -> DataFrame:
     """Days that have a reading and exist, with their date."""
-    day = F.col("pos") + 1
-    month_days = F.day(F.last_day(F.make_date(F.col("year"), F.col("month"), F.lit(1))))
-    valid = F.col("value").isNotNull() & (F.col("year") >= 1) & (day <= month_days)
-    date = F.make_date(F.col("year"), F.col("month"), day).alias("obs_date")
+    valid = F.col("value").isNotNull() & (F.col("pos") < F.col("n_days"))
+    date = F.date_add("first", F.col("pos")).alias("obs_date")
     return days.where(valid).select("station_id", date, "element", "value", "mflag", "qflag", "sflag")
 
 

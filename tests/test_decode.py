@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from climarc.functions import records as rec
 from climarc.operators import decode
-from climarc.plans import archive
+from climarc.plans import archive, climate
 from tests.conftest import lines_df, record
 
 A, B = "XQM00054511", "XQM00058362"
@@ -148,3 +148,8 @@ def test_compaction_moves_values_not_readings(spark):
     plan = archive.latest_values(lines_df(spark, golden_lines()))._jdf.queryExecution().optimizedPlan().toString()
     (compaction,) = [line for line in plan.splitlines() if "Aggregate" in line]
     assert "m10" in compaction and "readings" not in compaction
+
+
+def test_calendar_is_worked_out_once_a_record(spark):
+    plan = climate.current_daily(lines_df(spark, golden_lines()))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("make_date")
