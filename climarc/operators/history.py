@@ -31,7 +31,7 @@ def station_year_versions(lines: DataFrame) -> DataFrame:
 
     Lines with one ``modified_at`` arrive together.  Groups are combined before
     the shuffle, and a window holds the delivery times of one station-year."""
-    values = decode.record_values(decode.with_readings(decode.record_headers(lines)))
+    values = decode.record_values(decode.record_headers(lines))
     months = [f"month_{m}" for m in range(1, 13)]
     newest = [F.max(F.when(F.col("month") == m + 1, F.struct("batch_id", "line_no", "file", "m10"))).alias(name) for m, name in enumerate(months)]
     brought = values.where(F.col("element").isin(*ELEMENTS)).groupBy(*YEAR, "element", "modified_at").agg(*newest)

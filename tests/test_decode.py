@@ -153,3 +153,19 @@ def test_compaction_moves_values_not_readings(spark):
 def test_calendar_is_worked_out_once_a_record(spark):
     plan = climate.current_daily(lines_df(spark, golden_lines()))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate") < plan.index("make_date")
+
+
+def test_lines_summarised_in_batches_agree_with_their_readings(spark):
+    usual = record("XQM00000001", 2000, 1, "TMAX", {1: 100, 2: -250, 3: 0, 31: 99999}, {2: "a 6"})
+    slots = ["   - ", "  -5 ", "  +12", "1 2  ", "  1.5", "     ", "-9999", "--123", "12-34", "\u0661\u0662345", " 7\t  ", "-1234"]
+    odd = [usual[:21] + slot + usual[26:] for slot in slots]  # made-up values of the first day
+    lines = [usual, usual + "  ", usual[:100], usual[:21], usual[:28] + "\u00e9" + usual[29:], record("XQM00000001", 2000, 1, "TMIN", {}), *odd]
+    body = F.col("body")
+    df = spark.createDataFrame([(n, line) for n, line in enumerate(lines)], "id int, body string").repartition(1)
+    slowly = rec.reading_summary(rec.readings_array(body))
+    rows = df.select("id", rec.line_summary(body).alias("s"), F.struct(*[v.alias(k) for k, v in slowly.items()]).alias("slowly"), rec._plain_summary(body.cast("binary")).isNotNull().alias("batch"))
+    found = {r.id: r for r in rows.collect()}
+    assert all(r.s == r.slowly for r in found.values())
+    assert tuple(found[0].s) == (4, 99849, 99999, -250)
+    # Most lines must not take the slower way.
+    assert [n for n, r in found.items() if r.batch] == [0, 1, 5, 12, 17]
