@@ -36,7 +36,8 @@ def upsert_current(store: TableStore, valid_batch: DataFrame, log: str = MESSAGE
     fresh = valid_batch.dropDuplicates(["msg_id"])
     if logged.number:
         fresh = fresh.join(store.read(log, touched, logged).select("msg_id"), "msg_id", "left_anti")
-    store.append(log, fresh.select(*valid_batch.columns), layout, after=logged)
+    store.add(log, fresh.select(*valid_batch.columns), layout, after=logged)
+    store.merge_added(log)
     keys = valid_batch.select(*fd.KEY).distinct()
     recomputed = fd.current_readings(store.read(log, touched).join(keys, fd.KEY, "left_semi"))
     return store.replace_keys(table, recomputed.select(*fd.CURRENT_COLUMNS), keys, fd.KEY, layout)
