@@ -163,6 +163,13 @@ def test_forecasts_beat_repeated_readings(spark):
     assert all(v == pytest.approx(21) for (s, _), v in got.items() if s == "new")
 
 
+def test_forecasts_join_no_readings(spark):
+    rows = [("s", datetime.date(2018, 1, 1) + datetime.timedelta(i), 10.0 + i % 7) for i in range(60)]
+    days = spark.createDataFrame(rows, "station_id string, obs_date date, tmax double")
+    plan = forecast.forecasts(days)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Window" not in plan
+
+
 def test_jobs_over_the_archive(spark, small_dir, store):
     winters = climate.snow_season(spark, small_dir).groupBy("station_id").agg(F.sum("snow_days").alias("n"))
     years = climate.snow_cover_trend(spark, small_dir).groupBy("station_id").agg(F.sum("snow_days").alias("n")).where("n > 0")
