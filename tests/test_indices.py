@@ -183,3 +183,8 @@ def test_jobs_give_one_row_a_key(spark, small_dir, job):
     rows = job(spark, small_dir).cache()
     key = [c for c in rows.columns if c in ("station_id", "year", "month", "obs_date", "element", "failed_check")]
     assert rows.count() == rows.select(*key).distinct().count() > 0
+
+
+def test_checks_sort_readings_once(spark):
+    plan = quality.failed_checks(daily(spark, [0, 250, 0]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[-1].count("Sort [") == 1
