@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from climarc.operators import daily as dl
 from climarc.operators import decode
 from climarc.operators import feed as fd
+from climarc.plans.climate import current_daily
 from climarc.plans.feed import upsert_current
+from climarc.plans.storage import dly_export
 from climarc.sources import jdbc
 from climarc.sources.tables import append_rows
 from tests.conftest import lines_df, record
@@ -133,3 +135,26 @@ def test_export_then_decode_round_trip(spark):
     again = dl.expand_days(decode.decode_records(exported.select(F.lit("x").alias("file"), F.lit(1).cast("long").alias("batch_id"), F.lit(1).alias("line_no"), F.current_timestamp().alias("modified_at"), "line")))
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, daily.collect()), key=repr)
     assert daily.where("obs_date = date'2001-03-01'").count() == 0
+
+
+def test_export_works_out_its_lines_once(spark, store, tmp_path):
+    line = record("XQM00000001", 2000, 2, "TMAX", {1: 5, 29: 7}, {1: " X0"})
+    lines_df(spark, [line]).write.parquet(f"{tmp_path}/dly_lines.parquet")
+    exported = dly_export(spark, str(tmp_path), f"{tmp_path}/out", store)
+    assert [r.line for r in exported.collect()] == [line]
+    assert (tmp_path / "out" / "XQM00000001.dly").read_text() == line + "\n"
+    assert not [file for file in exported.inputFiles() if "dly_lines" in file]
+
+
+def test_export_gathers_no_days_again(spark):
+    lines = [
+        record("XQM00000001", 2000, 2, "TMAX", {1: 5, 28: -12, 29: 7, 30: 8}, {1: " X0", 2: "abc", 29: "a  "}),
+        record("XQM00000001", 2001, 2, "TAVG", {29: 3}),  # no such day
+        record("XQM00000001", 0, 2, "TAVG", {1: 3}),
+        record("XQM00000001", 2001, 4, "PRCP", {1: 0, 2: 1234})[:40],
+    ]
+    exported = dl.export_lines(current_daily(lines_df(spark, lines), by_month=True))
+    plan = exported._jdf.queryExecution().executedPlan().toString()
+    expected = dl.export_lines(current_daily(lines_df(spark, lines)))
+    assert sorted(exported.collect()) == sorted(expected.collect()) and exported.count() == 2
+    assert plan.count("Exchange ") == 1
